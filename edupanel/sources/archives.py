@@ -1,0 +1,76 @@
+"""Expanding zip archives found in the drop folders, next to themselves.
+
+Archives are distributed over tasks (one archive per task at a time) and
+each member is streamed to disk in chunks, so no archive or member is ever
+held whole in memory or passed through the driver.  Members that would land
+outside the archive's folder are refused.  The folders must be visible to
+the executors under the same path (a shared mount).
+"""
+
+from __future__ import annotations
+
+import os
+import shutil
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+OUTCOME_SCHEMA = "archive string, member string, bytes long, status string"
+
+
+def _safe_target(folder: str, member: str) -> str | None:
+    if member.startswith(("/", "\\")) or os.path.isabs(member):
+        return None
+    target = os.path.realpath(os.path.join(folder, member))
+    base = os.path.realpath(folder)
+    if target != base and not target.startswith(base + os.sep):
+        return None
+    return target
+
+
+def _expand_one(root: str, rel: str) -> list[tuple]:
+    path = os.path.join(root, rel)
+    if not os.path.exists(path):
+        return [(rel, None, 0, "missing")]
+    folder = os.path.dirname(path)
+    out = []
+    try:
+        with zipfile.ZipFile(path) as zf:
+            for info in zf.infolist():
+                if info.is_dir():
+                    continue
+                target = _safe_target(folder, info.filename)
+                if target is None:
+                    out.append((rel, info.filename, 0, "unsafe path"))
+                    continue
+                try:
+                    os.makedirs(os.path.dirname(target), exist_ok=True)
+                    with zf.open(info) as src, open(target, "wb") as dst:
+                        shutil.copyfileobj(src, dst, 1 << 20)
+                    out.append((rel, info.filename, int(info.file_size), "extracted"))
+                except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError) as exc:
+                    out.append((rel, info.filename, 0, f"failed: {type(exc).__name__}"))
+    except (zipfile.BadZipFile, OSError) as exc:
+        out.append((rel, None, 0, f"corrupt: {type(exc).__name__}"))
+    return out
+
+
+def expand_archives(listing: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+    """Expand every ``.zip`` of a drop listing (``path`` relative to ``root``)
+    next to itself, overwriting; one outcome row per member (or per archive
+    when it is missing or unreadable)."""
+    archives = listing.filter(F.lower(F.col("path")).endswith(".zip")).select("path")
+    n = partitions or max(1, listing.sparkSession.sparkContext.defaultParallelism)
+    archives = archives.repartition(n, "path")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for rel in pdf["path"]:
+                rows.extend(_expand_one(root, rel))
+            yield pd.DataFrame(rows, columns=["archive", "member", "bytes", "status"])
+
+    return archives.mapInPandas(run, OUTCOME_SCHEMA)
