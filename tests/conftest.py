@@ -1,4 +1,3 @@
-import math
 import os
 import sys
 import tempfile
@@ -6,24 +5,12 @@ import tempfile
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
+HERE = os.path.dirname(os.path.abspath(__file__))
+for p in (ROOT, HERE):
+    if p not in sys.path:
+        sys.path.insert(0, p)
 
-TABLES = (
-    "school_census",
-    "class_census",
-    "student_assessment",
-    "exam_candidates",
-    "municipalities",
-    "source_files",
-)
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+import helpers
 
 
 @pytest.fixture(scope="session")
@@ -38,64 +25,14 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf_small():
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(helpers.data_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf_tiny():
-    return os.path.join(data_root(), "sf0.001")
+    return os.path.join(helpers.data_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(data_root(), "odd")
-
-
-def duck_rows(data_dir: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(r) for r in cur.fetchall()]
-
-
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    out = []
-    for x in row:
-        if isinstance(x, float):
-            x = round(x, 3)
-        out.append((x is None, str(type(x)), x if x is not None else 0))
-    return tuple(out)
-
-
-def _same(a, b, rel):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
-    if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(df, data_dir, sql, rel=1e-9):
-    """The Spark result equals the DuckDB result as a multiset of rows."""
-    cols, expected = duck_rows(data_dir, sql)
-    assert [c for c in df.columns] == cols, (df.columns, cols)
-    got = [tuple(_norm(v) for v in r) for r in df.collect()]
-    exp = [tuple(_norm(v) for v in r) for r in expected]
-    got.sort(key=_key)
-    exp.sort(key=_key)
-    assert len(got) == len(exp), (len(got), len(exp))
-    for g, e in zip(got, exp):
-        assert len(g) == len(e) and all(_same(a, b, rel) for a, b in zip(g, e)), (g, e)
+    return os.path.join(helpers.data_root(), "odd")

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows, duck_rows
+from helpers import assert_same_rows, duck_rows
 
 from edupanel.plans import assessment as asm
 

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from edupanel.plans import facilities as fa
 

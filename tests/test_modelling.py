@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from conftest import assert_same_rows, duck_rows
+from helpers import assert_same_rows, duck_rows
 
 from edupanel import presets
 from edupanel.operators import regression as ols
