@@ -152,13 +152,21 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
-def approx_distinct_schools(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_schools(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct schools and exact distinct candidates per home
-    municipality and exam year, over candidates with a school."""
+    municipality and exam year, over candidates with a school.
+
+    Registrations are made distinct within each group first, so candidates
+    is a plain count and the school sketch (HyperLogLog++) is merged in one
+    hash aggregation; mixing the sketch with a DISTINCT aggregate would make
+    Spark keep one sketch per registration.
+    """
+    keys = ["CO_MUNICIPIO_RESIDENCIA", "NU_ANO"]
     exam = read_table(spark, data_dir, EXAM_CANDIDATES).filter(F.col("CO_ESCOLA").isNotNull())
-    return exam.groupBy("CO_MUNICIPIO_RESIDENCIA", "NU_ANO").agg(
+    once = exam.select(*keys, "NU_INSCRICAO", "CO_ESCOLA").dropDuplicates([*keys, "NU_INSCRICAO"])
+    return once.groupBy(*keys).agg(
         F.approx_count_distinct("CO_ESCOLA", rsd).alias("approx_schools"),
-        F.count_distinct("NU_INSCRICAO").alias("candidates"),
+        F.count(F.lit(1)).alias("candidates"),
     )
 
 

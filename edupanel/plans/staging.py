@@ -75,36 +75,34 @@ class StagedCensus:
     A year's current rows are in the folder of its latest merge.  A merge
     writes new folders before recording progress, so a stop at any point
     leaves the last recorded state intact and a rerun redoes only the
-    unrecorded load.
+    unrecorded load.  The progress log is small (one row per load and year)
+    and is read once per run.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-
-    def progress(self) -> DataFrame:
         try:
-            return self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/progress")
+            rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/progress").collect()
         except AnalysisException:
-            return self.spark.createDataFrame([], _PROGRESS_SCHEMA)
+            rows = []
+        self._log = [tuple(r) for r in rows]
 
     def merged_loads(self) -> set[str]:
-        return {r.load for r in self.progress().select("load").distinct().collect()}
+        return {r[1] for r in self._log}
 
     def _year_paths(self) -> dict[int, str]:
-        latest = self.progress().groupBy("year").agg(F.max_by("path", "seq").alias("path"))
-        return {r.year: r.path for r in latest.collect()}
-
-    def _next_seq(self) -> int:
-        row = self.progress().agg(F.max("seq").alias("m")).first()
-        return (row.m or 0) + 1
+        latest: dict[int, tuple[int, str]] = {}
+        for seq, _, year, path in self._log:
+            if year not in latest or seq > latest[year][0]:
+                latest[year] = (seq, path)
+        return {y: p for y, (_, p) in latest.items()}
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The current staged rows (optionally of some years only)."""
-        paths = self._year_paths()
         frames = []
-        for year, path in sorted(paths.items()):
+        for year, path in sorted(self._year_paths().items()):
             if years is not None and year not in years:
                 continue
             base = path.rsplit("/", 1)[0]
@@ -116,18 +114,26 @@ class StagedCensus:
             out = out.unionByName(f)
         return out.select(*[f.name for f in self.schema.fields])
 
-    def merge(self, load_id: str, rows: DataFrame) -> None:
-        """Merge one load: per key keep the row with the latest load time."""
-        years = [r[0] for r in rows.select("NU_ANO_CENSO").distinct().collect()]
+    def merge(self, load_ids: str | Sequence[str], rows: DataFrame, years: Sequence[int] | None = None) -> None:
+        """Merge loads: per key keep the row with the latest load time.
+
+        Merging several loads at once gives the same table as merging them
+        one after another, since the latest version wins either way.
+        """
+        load_ids = [load_ids] if isinstance(load_ids, str) else list(load_ids)
+        if years is None:
+            years = [r[0] for r in rows.select("NU_ANO_CENSO").distinct().collect()]
+        years = sorted(int(y) for y in years if y is not None)
         if not years:
             return
-        seq = self._next_seq()
+        seq = max((r[0] for r in self._log), default=0) + 1
         combined = self.read(years).unionByName(rows.select(*[f.name for f in self.schema.fields]))
         merged = latest_per_key(combined, CENSUS_KEY, LOAD_TIME)
         target = f"{self.root}/data/m={seq:06d}"
         merged.write.mode("overwrite").partitionBy("NU_ANO_CENSO").parquet(target)
-        record = [(seq, load_id, int(y), f"{target}/NU_ANO_CENSO={int(y)}") for y in years]
+        record = [(seq, load_id, y, f"{target}/NU_ANO_CENSO={y}") for load_id in load_ids for y in years]
         self.spark.createDataFrame(record, _PROGRESS_SCHEMA).write.mode("append").parquet(f"{self.root}/progress")
+        self._log.extend(record)
 
 
 def merge_loads(
@@ -136,25 +142,29 @@ def merge_loads(
     staged_root: str,
     load_col: str = "source_file",
     max_loads: int | None = None,
+    loads_per_merge: int = 4,
 ) -> StagedCensus:
     """Merge the loads found in ``rows`` (one per value of ``load_col``) into
     the staged table, oldest load first, skipping loads already merged.
+    Up to ``loads_per_merge`` consecutive loads share one merge job.
 
-    The list of loads (one row per delivered file) is the only thing brought
-    to the driver; the merges themselves are Spark jobs.
+    The list of loads (one row per delivered file, with its years) is the
+    only thing brought to the driver; the merges themselves are Spark jobs.
     """
     staged = StagedCensus(spark, staged_root, rows.schema)
     done = staged.merged_loads()
-    loads = rows.groupBy(load_col).agg(F.min(LOAD_TIME).alias("_first"), F.max(LOAD_TIME).alias("_last"))
-    ordered = [r[0] for r in loads.orderBy("_first", "_last", load_col).collect()]
-    merged = 0
-    for load in ordered:
-        if load in done:
-            continue
-        if max_loads is not None and merged >= max_loads:
-            break
-        staged.merge(str(load), rows.filter(F.col(load_col).eqNullSafe(F.lit(load))))
-        merged += 1
+    loads = rows.groupBy(load_col).agg(
+        F.min(LOAD_TIME).alias("_first"), F.max(LOAD_TIME).alias("_last"), F.collect_set("NU_ANO_CENSO").alias("_years")
+    )
+    ordered = [(str(r[0]), r[3]) for r in loads.orderBy("_first", "_last", load_col).collect()]
+    pending = [(load, years) for load, years in ordered if load not in done]
+    if max_loads is not None:
+        pending = pending[:max_loads]
+    for i in range(0, len(pending), max(1, loads_per_merge)):
+        chunk = pending[i : i + max(1, loads_per_merge)]
+        ids = [load for load, _ in chunk]
+        years = sorted({y for _, ys in chunk for y in ys})
+        staged.merge(ids, rows.filter(F.col(load_col).cast("string").isin(ids)), years)
     return staged
 
 
