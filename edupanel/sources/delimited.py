@@ -102,8 +102,8 @@ def read_delimited_one_scan(spark: SparkSession, paths: Sequence[str], sep: str,
     )
 
 
-def read_text_fields(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """Every field of a delimited file as text (no inference)."""
+def read_text_fields(spark: SparkSession, path: str | Sequence[str], sep: str) -> DataFrame:
+    """Every field of delimited files sharing one header, as text (no inference)."""
     return spark.read.options(**READ_OPTIONS).option("sep", sep).csv(path)
 
 

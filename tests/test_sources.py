@@ -2,6 +2,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from edupanel.sources import delimited as D
 from edupanel.sources.archives import expand_archives
@@ -105,3 +106,22 @@ def test_archives_expand_next_to_themselves(spark, tmp_path):
     assert out[("a/2015/bad.zip", None)].status.startswith("corrupt")
     assert out[("a/2015/gone.zip", None)].status == "missing"
     assert not any(k[0].endswith(".CSV") for k in out)
+
+
+def test_combine_years_from_a_drop_tree(spark, tmp_path):
+    from edupanel.plans.files import MissingDropColumnError, combine_years
+
+    df = spark.createDataFrame(ODD_ROWS, SCHEMA).withColumn("CODE", F.lit(7))
+    root = tmp_path / "drops"
+    for year, sep_cols in ((2015, ["id", "name", "CODE"]), (2016, ["CODE", "name", "id"])):
+        out = str(tmp_path / f"w{year}")
+        D.write_delimited(df.select(*sep_cols).coalesce(1), out, "|")
+        part = [f for f in os.listdir(out) if f.startswith("part-")]
+        (root / "ds" / str(year)).mkdir(parents=True)
+        os.replace(os.path.join(out, part[0]), root / "ds" / str(year) / "ROWS.CSV")
+    (root / "ds" / "2015" / "ROWS.zip").write_bytes(b"zip")
+    got = combine_years(spark, str(root), "ds/", "ROWS", "|", "id long, name string", [2015, 2016, 2017], "CODE", 7)
+    assert sorted((r.ano, r.id) for r in got.collect()) == [(y, i) for y in (2015, 2016) for i in (1, 2, 3)]
+    assert {r.name for r in got.collect()} == {" Escola | Um ", "", None}
+    with pytest.raises(MissingDropColumnError, match="note"):
+        combine_years(spark, str(root), "ds/", "ROWS", "|", "id long, note string", [2015], "CODE", 7)
