@@ -38,10 +38,19 @@ def exam_cohort(
     age_min: int = presets.AGE_MIN,
     age_max: int = presets.AGE_MAX,
     scores: Sequence[str] = presets.SCORE_COLUMNS,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Candidates with all scores present (0 kept, NULL and NaN dropped) and
-    an age in [age_min, age_max], with ``nota_media`` and the age band ``jovem``."""
-    rows = exam_rows(exam, years, municipality_name)
+    an age in [age_min, age_max], with ``nota_media`` and the age band ``jovem``.
+
+    ``dedupe=False`` skips the repeat removal for inputs already free of
+    repeats (a stream de-duplicated upstream)."""
+    if dedupe:
+        rows = exam_rows(exam, years, municipality_name)
+    else:
+        rows = exam.filter(F.col("NU_ANO").isin(list(years)))
+        if municipality_name is not None:
+            rows = rows.filter(F.col("NO_MUNICIPIO_RESIDENCIA") == F.lit(municipality_name))
     complete = rows.filter(F.col("NU_IDADE").between(age_min, age_max))
     for s in scores:
         complete = complete.filter(is_present(s))

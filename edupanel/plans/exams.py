@@ -71,16 +71,31 @@ def subject_means_by_band(spark: SparkSession, data_dir: str, name: str = preset
 
 def score_chart_series(spark: SparkSession, data_dir: str, name: str = presets.CITY_NAME) -> DataFrame:
     """Points of the three score charts: subjects by band, years by band,
-    and race by sex, each with a one-decimal label and an in-range mark."""
+    and race by sex, each with a one-decimal label and an in-range mark.
+
+    One pass over the cohort: a grouping-sets aggregation computes all three
+    groupings from a single scan and shuffle.  Rows left out of the race by
+    sex chart (missing sex or race, excluded race codes) are told apart by
+    their group key, so they are dropped after aggregating.
+    """
     cohort = city_cohort(spark, data_dir, name)
-    subjects = subject_means(cohort, ["jovem"])
-    years = cohort.groupBy("NU_ANO", "jovem").agg(F.avg("nota_media").alias("x"))
-    rows = cohort.filter(
-        F.col("TP_SEXO").isNotNull()
+    sets = [["jovem"], ["NU_ANO", "jovem"], ["TP_SEXO", "TP_COR_RACA"]]
+    aggs = [F.avg("nota_media").alias("x")] + [F.avg(s).alias(f"_m{i}") for i, s in enumerate(presets.SCORE_COLUMNS)]
+    grouped = cohort.groupingSets(sets, "jovem", "NU_ANO", "TP_SEXO", "TP_COR_RACA").agg(
+        *aggs, F.grouping_id("jovem", "NU_ANO", "TP_SEXO", "TP_COR_RACA").alias("_set")
+    )
+    # grouping_id bits are set for the columns a set leaves out.
+    by_band, by_year, by_race_sex = 0b0111, 0b0011, 0b1100
+    bands = grouped.filter(F.col("_set") == by_band)
+    entries = [F.struct(F.lit(presets.SUBJECT_LABELS[s]).alias("area"), F.col(f"_m{i}").alias("x")) for i, s in enumerate(presets.SCORE_COLUMNS)]
+    subjects = bands.select("jovem", F.inline(F.array(*entries)))
+    years = grouped.filter(F.col("_set") == by_year)
+    race_sex = grouped.filter(
+        (F.col("_set") == by_race_sex)
+        & F.col("TP_SEXO").isNotNull()
         & F.col("TP_COR_RACA").isNotNull()
         & ~F.col("TP_COR_RACA").isin(list(presets.RACE_EXCLUDED))
     )
-    race_sex = rows.groupBy("TP_SEXO", "TP_COR_RACA").agg(F.avg("nota_media").alias("x"))
     return (
         chart_points(subjects, "materias", F.col("jovem"), F.col("area"), "x", presets.SUBJECT_CHART_AXIS)
         .unionByName(chart_points(years, "anos", F.col("jovem"), F.col("NU_ANO").cast("string"), "x", presets.YEAR_CHART_AXIS))

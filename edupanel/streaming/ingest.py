@@ -117,7 +117,7 @@ def exam_stream_cohort_means(stream: DataFrame, target: str, checkpoint: str, na
     """Keep a city's candidates and mean composite score per exam year and age
     band current as rows stream in; each registration counts once."""
     city = city_exam_stream(stream, name).dropDuplicates(["NU_INSCRICAO"])
-    cohort = exam_cohort(city, municipality_name=None)
+    cohort = exam_cohort(city, municipality_name=None, dedupe=False)
     sums = cohort.groupBy("NU_ANO", "jovem").agg(F.count(F.lit(1)).alias("candidates"), F.sum("nota_media").alias("_sum"))
     writer = sums.writeStream.outputMode("complete").foreachBatch(_overwrite_result(target))
     _run_to_end(writer, checkpoint)
