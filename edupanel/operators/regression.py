@@ -104,6 +104,22 @@ def solve_normal_equations(stats: dict, n_features: int, rcond: float = 1e-10) -
     return {"n": int(round(n)), "beta": beta, "se": se, "t": t, "sse": sse, "mse": mse}
 
 
+def r2_from_gram(stats: dict | None, beta: Sequence[float], min_rows: int = 2) -> tuple[int, float | None]:
+    """Rows and 1 - SSE/SST of a fitted model on the rows summarised by
+    ``stats`` (SST around those rows' own mean); R-squared is None below
+    ``min_rows`` rows or when the labels do not vary."""
+    if not stats or not stats["n"]:
+        return 0, None
+    p = len(beta)
+    xtx, xty, yy, n = _matrices(stats, p)
+    b = np.asarray(beta, dtype=float)
+    sse = max(yy - 2 * b @ xty + b @ xtx @ b, 0.0)
+    sst = yy - xty[0] ** 2 / n
+    if n < min_rows or sst <= 0:
+        return int(round(n)), None
+    return int(round(n)), float(1.0 - sse / sst)
+
+
 def collect_gram(gram: DataFrame) -> dict:
     """The single row of an ungrouped Gram aggregation (model-sized)."""
     rows = gram.collect()

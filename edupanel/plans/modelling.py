@@ -52,11 +52,25 @@ def _school_year_label_sums(spark: SparkSession, data_dir: str, group_cols: Sequ
     )
 
 
+def split_grams(spark: SparkSession, data_dir: str, municipality: int | None = presets.CITY_CODE) -> dict[bool, dict]:
+    """Gram statistics of the training (False) and test (True) rows, from one
+    aggregation over students pre-summed per school, year and side."""
+    sums = _school_year_label_sums(spark, data_dir, ["is_test"], municipality)
+    gram = ols.gram_aggregate(sums, FEATURES, weight="w", label_sum="y_sum", label_square_sum="y_sq", group_cols=["is_test"])
+    return {bool(r["is_test"]): r.asDict() for r in gram.collect()}
+
+
 def fit_training_rows(spark: SparkSession, data_dir: str, municipality: int | None = presets.CITY_CODE) -> dict:
     """Least-squares fit on the training side of the hold-out split."""
-    train = _school_year_label_sums(spark, data_dir, ["is_test"], municipality).filter(~F.col("is_test"))
-    gram = ols.gram_aggregate(train, FEATURES, weight="w", label_sum="y_sum", label_square_sum="y_sq")
-    return ols.solve_normal_equations(ols.collect_gram(gram), len(FEATURES))
+    return fit_split(split_grams(spark, data_dir, municipality))
+
+
+def fit_split(grams: dict[bool, dict]) -> dict:
+    if False not in grams:
+        raise ols.SingularDesignError("no training rows to fit")
+    fit = ols.solve_normal_equations(grams[False], len(FEATURES))
+    n_test, r2 = ols.r2_from_gram(grams.get(True), fit["beta"])
+    return {**fit, "n_train": fit["n"], "n_test": n_test, "test_r2": r2}
 
 
 def ols_predict(spark: SparkSession, data_dir: str, municipality: int = presets.CITY_CODE) -> DataFrame:
@@ -66,24 +80,14 @@ def ols_predict(spark: SparkSession, data_dir: str, municipality: int = presets.
     return rows.select("ID_ALUNO", "is_test", "label", ols.linear_prediction(FEATURES, fit["beta"]).alias("prediction"))
 
 
-def holdout_r2(spark: SparkSession, data_dir: str, fit: dict, municipality: int | None = presets.CITY_CODE) -> DataFrame:
-    """Rows on each side and 1 - SSE/SST over the test rows (NULL below 2 rows)."""
-    rows = regression_rows(spark, data_dir, municipality)
-    pred = ols.linear_prediction(FEATURES, fit["beta"])
-    test = F.col("is_test")
-    stats = rows.agg(
-        F.count_if(~test).alias("n_train"),
-        F.count_if(test).alias("n_test"),
-        F.sum(F.when(test, (F.col("label") - pred) * (F.col("label") - pred))).alias("_sse"),
-        F.var_pop(F.when(test, F.col("label"))).alias("_var"),
-    )
-    r2 = F.when(F.col("n_test") >= 2, F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_var") * F.col("n_test")))
-    return stats.select("n_train", "n_test", r2.alias("r2"))
+def _r2_table(spark: SparkSession, fit: dict) -> DataFrame:
+    return spark.createDataFrame([(fit["n_train"], fit["n_test"], fit["test_r2"])], "n_train long, n_test long, r2 double")
 
 
 def regression_test_r2(spark: SparkSession, data_dir: str, municipality: int = presets.CITY_CODE) -> DataFrame:
-    """Coefficient of determination of the training fit on the held-out rows."""
-    return holdout_r2(spark, data_dir, fit_training_rows(spark, data_dir, municipality), municipality)
+    """Coefficient of determination of the training fit on the held-out rows
+    (SST around the test rows' mean; NULL below two test rows)."""
+    return _r2_table(spark, fit_training_rows(spark, data_dir, municipality))
 
 
 def proficiency_regression_report(
@@ -100,8 +104,8 @@ def proficiency_regression_report(
     fit = fit_training_rows(spark, data_dir, municipality)
     table = ols.coefficient_table(spark, FEATURES, fit, p_value_df=fit["n"] - 1, coefficient_digits=4, other_digits=3)
     out = out_dir or run_dir(spark, "proficiency_regression_report")
-    r2 = sinks.write_parquet(holdout_r2(spark, data_dir, fit, municipality), f"{out}/test_r2")
-    log.info("test-row R-squared: %s", r2.first())
+    sinks.write_parquet(_r2_table(spark, fit), f"{out}/test_r2")
+    log.info("test rows: %s, R-squared: %s", fit["n_test"], fit["test_r2"])
     return sinks.write_parquet(table, f"{out}/coefficients")
 
 
