@@ -28,14 +28,6 @@ class SingularDesignError(ValueError):
     """The design matrix does not have full column rank."""
 
 
-def gram_columns(n_terms: int) -> list[str]:
-    names = ["n"]
-    names += [f"xx_{i}_{j}" for i in range(n_terms) for j in range(i, n_terms)]
-    names += [f"xy_{i}" for i in range(n_terms)]
-    names += ["yy"]
-    return names
-
-
 def gram_aggregate(
     df: DataFrame,
     features: Sequence[str],

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -48,40 +47,3 @@ def write_csv_per_key(df: DataFrame, path: str, key: str) -> DataFrame:
     schema = T.StructType([f for f in df.schema.fields if f.name != key] + [df.schema[key]])
     back = df.sparkSession.read.schema(schema).option("header", True).csv(path)
     return back.select(*df.columns)
-
-
-def write_csv_indexed(
-    df: DataFrame,
-    path: str,
-    index_col: str = "row_index",
-    sep: str = ",",
-) -> DataFrame:
-    """Write a delimited table whose first column is the 0-based row number.
-
-    ``df`` must already hold ``index_col``.  Rows are range-partitioned and
-    sorted on it, so the part files, taken in name order, read top to bottom
-    as numbered; no single task has to write the whole table.  NULL is an
-    empty field.
-    """
-    ordered = df.select(index_col, *[c for c in df.columns if c != index_col])
-    (
-        ordered.orderBy(index_col)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("sep", sep)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
-    back = (
-        df.sparkSession.read.schema(ordered.schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("nullValue", "")
-        .csv(path)
-    )
-    return back
-
-
-def with_constant(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))

@@ -11,8 +11,6 @@ EXAM_CANDIDATES = "exam_candidates"
 MUNICIPALITIES = "municipalities"
 SOURCE_FILES = "source_files"
 
-RAW_TABLES = (SCHOOL_CENSUS, CLASS_CENSUS, STUDENT_ASSESSMENT, EXAM_CANDIDATES)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

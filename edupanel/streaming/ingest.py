@@ -64,9 +64,6 @@ def append_new_keys(
     _run_to_end(writer, checkpoint)
 
 
-STUDENT_STREAM_COLUMNS = presets.STUDENT_COLUMNS
-
-
 def staged_student_rows(stream: DataFrame) -> DataFrame:
     """Assessment rows in staged form: ten used columns, ``ano`` and the load time."""
     return stream.select(
