@@ -89,3 +89,48 @@ def index_distribution(
     return long.select(
         *group_cols, "ano", "k", "schools", "total", percent("schools", "total", digits).alias("proporcao")
     )
+
+
+def indicator_panel_levels(
+    df: DataFrame,
+    indicators: Sequence[str],
+    year_col: str,
+    levels: Sequence[tuple[str, Sequence[str]]],
+    digits: int = 2,
+) -> DataFrame:
+    """The panel at several levels of detail in one pass.
+
+    ``levels`` is a list of (level name, grouping columns); all levels are
+    computed by a single grouping-sets aggregation (one scan, one shuffle).
+    Output: ``level``, every grouping column (NULL where a level does not
+    group by it), ``indicador``, ``ano``, ``contagem``, ``total``,
+    ``proporcao``.  Groups whose own key is NULL are left out.
+    """
+    all_cols = list(dict.fromkeys(c for _, cols in levels for c in cols))
+    sets = [[*cols, year_col] for _, cols in levels]
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.sum(F.col(n)).alias(f"_s{i}") for i, n in enumerate(indicators)]
+    gid = F.grouping_id(*all_cols, year_col).alias("_gid")
+    wide = df.groupingSets(sets, *all_cols, year_col).agg(*aggs, gid)
+    level_of = None
+    keep = None
+    for name, cols in levels:
+        bits = sum(1 << (len(all_cols) - i) for i, c in enumerate(all_cols) if c not in cols)
+        is_level = F.col("_gid") == bits
+        level_of = F.when(is_level, F.lit(name)) if level_of is None else level_of.when(is_level, F.lit(name))
+        present = F.lit(True)
+        for c in cols:
+            present = present & F.col(c).isNotNull()
+        cond = is_level & present
+        keep = cond if keep is None else keep | cond
+    entries = [
+        F.struct(
+            F.lit(n).alias("indicador"),
+            F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("long").alias("contagem"),
+            F.col("_rows").alias("total"),
+        )
+        for i, n in enumerate(indicators)
+    ]
+    long = wide.filter(keep).select(
+        level_of.alias("level"), *all_cols, F.col(year_col).cast("int").alias("ano"), F.inline(F.array(*entries))
+    )
+    return long.select("level", *all_cols, "indicador", "ano", "contagem", "total", percent("contagem", "total", digits).alias("proporcao"))

@@ -130,6 +130,64 @@ def proficiency_by_facility_index(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def proficiency_gap_by_facility(spark: SparkSession, data_dir: str, flags: Sequence[str] = presets.REPORT_FLAGS) -> DataFrame:
+    """Per edition, grade and facility: students at schools with and without
+    it, their mean maths proficiency, the gap (with minus without) and its
+    Welch standard error sqrt(s1^2/n1 + s0^2/n0).
+
+    Students are summed per school, edition and grade (count, sum, sum of
+    squares) before the join to the school's current census row; the
+    comparison for every facility is then one wide aggregation.  Students of
+    schools that leave a facility unreported count in neither group.
+    """
+    pupils = students(spark, data_dir).filter(is_finite("PROFICIENCIA_MT"))
+    mt = F.col("PROFICIENCIA_MT")
+    sums = pupils.groupBy("ID_ESCOLA", "ID_PROVA_BRASIL", "ID_SERIE").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(mt).alias("_s"), F.sum(mt * mt).alias("_q")
+    )
+    schools = current_schools(spark, data_dir, list(flags))
+    joined = sums.join(schools, (sums.ID_ESCOLA == schools.CO_ENTIDADE) & (sums.ID_PROVA_BRASIL == schools.NU_ANO_CENSO))
+    aggs = []
+    for i, f in enumerate(flags):
+        for side, value in (("1", 1), ("0", 0)):
+            on = F.col(f) == value
+            aggs += [
+                F.sum(F.when(on, F.col("_n"))).alias(f"_n{side}_{i}"),
+                F.sum(F.when(on, F.col("_s"))).alias(f"_s{side}_{i}"),
+                F.sum(F.when(on, F.col("_q"))).alias(f"_q{side}_{i}"),
+            ]
+    wide = joined.groupBy(F.col("ID_PROVA_BRASIL").alias("ano"), "ID_SERIE").agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(f).alias("indicador"),
+            *[F.col(f"_{k}{side}_{i}").alias(f"{k}{side}") for side in ("1", "0") for k in ("n", "s", "q")],
+        )
+        for i, f in enumerate(flags)
+    ]
+    long = wide.select("ano", "ID_SERIE", F.inline(F.array(*entries)))
+
+    def mean(side):
+        return F.col(f"s{side}") / F.col(f"n{side}")
+
+    def var(side):
+        n = F.col(f"n{side}")
+        return F.when(n > 1, (F.col(f"q{side}") - F.col(f"s{side}") * F.col(f"s{side}") / n) / (n - 1))
+
+    gap = mean("1") - mean("0")
+    se = F.sqrt(var("1") / F.col("n1") + var("0") / F.col("n0"))
+    return long.select(
+        "ano",
+        "ID_SERIE",
+        "indicador",
+        F.coalesce(F.col("n1"), F.lit(0)).cast("long").alias("n_with"),
+        F.coalesce(F.col("n0"), F.lit(0)).cast("long").alias("n_without"),
+        mean("1").alias("mean_with"),
+        mean("0").alias("mean_without"),
+        gap.alias("gap"),
+        se.alias("std_error"),
+    )
+
+
 def classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class census rows, repeats once (rows sharing a class id are copies)."""
     return distinct_rows(read_table(spark, data_dir, CLASS_CENSUS), CLASS_KEY)
@@ -256,3 +314,26 @@ JOIN current_census c ON s.ID_ESCOLA = c.CO_ENTIDADE AND s.ID_PROVA_BRASIL = c.N
 MEDIAN_INPUT_SQL = """
 SELECT ID_UF, ID_PROVA_BRASIL AS ano, ID_SERIE, PROFICIENCIA_MT
 FROM (SELECT DISTINCT * FROM student_assessment) WHERE isfinite(PROFICIENCIA_MT)"""
+
+PROFICIENCY_GAP_BY_FACILITY_SQL = "WITH " + _CURRENT + """,
+s AS (SELECT DISTINCT * FROM student_assessment),
+j AS (
+  SELECT s.ID_PROVA_BRASIL AS ano, s.ID_SERIE, s.PROFICIENCIA_MT AS y, """ + ", ".join(presets.REPORT_FLAGS) + """
+  FROM s JOIN current_census c ON s.ID_ESCOLA = c.CO_ENTIDADE AND s.ID_PROVA_BRASIL = c.NU_ANO_CENSO
+  WHERE isfinite(s.PROFICIENCIA_MT)
+),
+long AS (UNPIVOT j ON """ + ", ".join(presets.REPORT_FLAGS) + """ INTO NAME indicador VALUE v),
+g AS (
+  SELECT ano, ID_SERIE, indicador,
+         count(*) FILTER (WHERE v = 1) AS n_with, count(*) FILTER (WHERE v = 0) AS n_without,
+         avg(y) FILTER (WHERE v = 1) AS mean_with, avg(y) FILTER (WHERE v = 0) AS mean_without,
+         var_samp(y) FILTER (WHERE v = 1) AS v1, var_samp(y) FILTER (WHERE v = 0) AS v0
+  FROM long GROUP BY ALL
+),
+years AS (SELECT DISTINCT ano, ID_SERIE FROM j),
+flags AS (SELECT unnest([""" + ", ".join(f"'{f}'" for f in presets.REPORT_FLAGS) + """]) AS indicador)
+SELECT y.ano, y.ID_SERIE, f.indicador, coalesce(n_with, 0) AS n_with, coalesce(n_without, 0) AS n_without,
+       mean_with, mean_without, mean_with - mean_without AS gap,
+       sqrt(v1 / n_with + v0 / n_without) AS std_error
+FROM years y CROSS JOIN flags f LEFT JOIN g ON g.ano = y.ano AND g.ID_SERIE IS NOT DISTINCT FROM y.ID_SERIE AND g.indicador = f.indicador
+"""

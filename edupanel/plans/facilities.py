@@ -20,6 +20,7 @@ from edupanel.operators.indicators import (
     INDEX_COLUMN,
     index_distribution,
     indicator_panel,
+    indicator_panel_levels,
     with_facility_indicators,
 )
 from edupanel.session import run_dir
@@ -185,6 +186,15 @@ def census_missingness_by_year(spark: SparkSession, data_dir: str, flags: Sequen
     return long.select("ano", "column_name", "n_missing", "n_rows", (F.col("n_missing") / F.col("n_rows")).alias("share"))
 
 
+def facility_panel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly facility panel for the country, every state and every
+    municipality in one table (``level`` tells which), from one
+    grouping-sets pass over the current census rows."""
+    rows = with_facility_indicators(current_census(spark, data_dir))
+    levels = [("country", []), ("state", ["CO_UF"]), ("municipality", ["CO_UF", "CO_MUNICIPIO"])]
+    return indicator_panel_levels(rows, presets.REPORT_INDICATORS, "NU_ANO_CENSO", levels)
+
+
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression flags as doubles and the year and administration codes as text."""
     census = read_table(spark, data_dir, SCHOOL_CENSUS)
@@ -356,3 +366,21 @@ FROM (UNPIVOT wide ON """
     + ", ".join(presets.INDEX_FLAGS + (presets.ANY_FACILITY, presets.EXACT_FACILITIES))
     + " INTO NAME series VALUE s)"
 )
+
+FACILITY_SHARE_ROLLUP_SQL = (
+    "WITH" + CURRENT_CENSUS_CTE + """,
+wide AS (
+  SELECT CASE GROUPING(CO_UF, CO_MUNICIPIO) WHEN 3 THEN 'country' WHEN 1 THEN 'state' ELSE 'municipality' END AS level,
+         CO_UF, CO_MUNICIPIO, NU_ANO_CENSO, count(*) AS total, """
+    + ", ".join(f"CAST(coalesce(sum({i}), 0) AS BIGINT) AS {i}" for i in presets.REPORT_INDICATORS)
+    + """
+  FROM facilities
+  GROUP BY GROUPING SETS ((NU_ANO_CENSO), (CO_UF, NU_ANO_CENSO), (CO_UF, CO_MUNICIPIO, NU_ANO_CENSO))
+  HAVING NOT (GROUPING(CO_UF) = 0 AND CO_UF IS NULL) AND NOT (GROUPING(CO_MUNICIPIO) = 0 AND CO_MUNICIPIO IS NULL)
+)
+SELECT level, CO_UF, CO_MUNICIPIO, indicador, CAST(NU_ANO_CENSO AS INT) AS ano, contagem, CAST(total AS BIGINT) AS total,
+       round_even(100.0 * contagem / total, 2) AS proporcao
+FROM (UNPIVOT wide ON """
+    + ", ".join(presets.REPORT_INDICATORS)
+    + " INTO NAME indicador VALUE contagem)"
+)

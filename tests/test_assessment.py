@@ -14,6 +14,7 @@ CASES = [
     (asm.class_census_ingest, asm.CITY_CLASSES_SQL),
     (asm.class_census_summary, asm.CLASSES_PER_SCHOOL_SQL),
     (asm.school_class_student_link, asm.STUDENT_CLASS_SCHOOL_SQL),
+    (asm.proficiency_gap_by_facility, asm.PROFICIENCY_GAP_BY_FACILITY_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (fa.facility_index_distribution_by_municipality, fa.FACILITY_INDEX_COUNTS_BY_MUNICIPALITY_SQL),
     (fa.census_missingness_by_year, fa.FLAG_MISSINGNESS_BY_YEAR_SQL),
     (fa.cast_columns, fa.REGRESSION_FLAGS_AS_DOUBLES_SQL),
+    (fa.facility_panel_rollup, fa.FACILITY_SHARE_ROLLUP_SQL),
 ]
 
 
@@ -45,3 +46,13 @@ def test_change_is_ordered(spark, sf_small):
     rows = fa.indicator_change_by_municipality(spark, sf_small).collect()
     changes = [r.change for r in rows]
     assert changes == sorted(changes, reverse=True)
+
+
+def test_rollup_levels_agree_with_the_single_level_panels(spark, sf_small):
+    rollup = fa.facility_panel_rollup(spark, sf_small)
+    by_state = {(r.CO_UF, r.indicador, r.ano): (r.contagem, r.total) for r in fa.indicator_panel_by_state(spark, sf_small).collect()}
+    got = {(r.CO_UF, r.indicador, r.ano): (r.contagem, r.total) for r in rollup.filter("level = 'state'").collect()}
+    assert got == by_state
+    by_city = {(r.CO_MUNICIPIO, r.indicador, r.ano): (r.contagem, r.total) for r in fa.indicator_panel_by_municipality(spark, sf_small).collect()}
+    got = {(r.CO_MUNICIPIO, r.indicador, r.ano): (r.contagem, r.total) for r in rollup.filter("level = 'municipality'").collect()}
+    assert got == by_city
