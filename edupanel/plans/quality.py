@@ -39,7 +39,7 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Regular release windows: rows of data year Y loaded after the end of this
-# day (month, day) of year Y + offset are late.
+# day (month, day) of year Y + offset, in UTC, are late.
 RELEASE_WINDOWS = {
     SCHOOL_CENSUS: ("NU_ANO_CENSO", 1, 4, 30),
     STUDENT_ASSESSMENT: ("ID_PROVA_BRASIL", 1, 12, 31),
@@ -48,10 +48,16 @@ RELEASE_WINDOWS = {
 
 
 def late_rows(df: DataFrame, dataset: str, year_col: str, year_offset: int, month: int, day: int) -> DataFrame:
-    """Rows, late rows and the last load time per data year of one table."""
+    """Rows, late rows and the last load time per data year of one table.
+
+    The window closes at the end of the given day in UTC, whatever the
+    session time zone.
+    """
     year = F.col(year_col)
-    close = F.make_date(year + F.lit(year_offset), F.lit(month), F.lit(day))
-    late = F.to_date("loaded_at") > close
+    close_day = F.make_date(year + F.lit(year_offset), F.lit(month), F.lit(day))
+    next_day = F.date_add(close_day, 1)
+    close = F.make_timestamp(F.year(next_day), F.month(next_day), F.dayofmonth(next_day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    late = F.col("loaded_at") >= close
     return df.groupBy(year.cast("int").alias("ano")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"), F.max("loaded_at").alias("last_loaded_at")
     ).select(F.lit(dataset).alias("dataset"), "ano", "n_rows", "n_late", "last_loaded_at")

@@ -123,3 +123,63 @@ def test_school_effects_shrink_towards_municipality(spark, sf_small):
     for r in rows:
         raw = r.mean_mt - (r.grand_mean + r.municipality_effect)
         assert abs(r.school_effect) <= abs(raw) + 1e-9
+
+
+def test_school_effects_match_a_direct_computation(spark, sf_small):
+    """Recompute the variance components and shrunken effects from the
+    student rows with NumPy and compare."""
+    import math
+
+    from helpers import duck_rows
+
+    _, rows = duck_rows(
+        sf_small,
+        "SELECT ID_MUNICIPIO, ID_ESCOLA, PROFICIENCIA_MT FROM (SELECT DISTINCT * FROM student_assessment) "
+        "WHERE isfinite(PROFICIENCIA_MT)",
+    )
+    schools = {}
+    for m, s, y in rows:
+        schools.setdefault((m, s), []).append(y)
+    n_total = sum(len(v) for v in schools.values())
+    ssw = sum(((np.array(v) - np.mean(v)) ** 2).sum() for v in schools.values())
+    sigma2 = ssw / (n_total - len(schools))
+    grand = sum(sum(v) for v in schools.values()) / n_total
+    munis = {}
+    for (m, s), v in schools.items():
+        munis.setdefault(m, []).append((len(v), float(np.mean(v))))
+    tau_parts, mm, noise_m = [], [], []
+    for m, items in munis.items():
+        means = np.array([x for _, x in items])
+        noise = np.mean([sigma2 / n for n, _ in items])
+        tau_parts.append((means.var(ddof=1) if len(means) > 1 else math.nan) - noise)
+        mm.append(means.mean())
+        noise_m.append(sigma2 / sum(n for n, _ in items))
+    finite = [t for t in tau_parts if not math.isnan(t)]
+    tau2_school = max(np.mean(finite) if finite else 0.0, 0.0)
+    tau2_muni = max(np.var(mm, ddof=1) - np.mean(noise_m), 0.0)
+    got = {(r.ID_MUNICIPIO, r.ID_ESCOLA): r for r in md.school_effects_model(spark, sf_small).collect()}
+    assert len(got) == len(schools)
+    any_row = next(iter(got.values()))
+    assert any_row.sigma2_student == pytest.approx(sigma2, rel=1e-9)
+    assert any_row.tau2_school == pytest.approx(tau2_school, rel=1e-9, abs=1e-9)
+    assert any_row.tau2_municipality == pytest.approx(tau2_muni, rel=1e-9, abs=1e-9)
+    for m, items in munis.items():
+        k = len(items)
+        mn = sum(n for n, _ in items)
+        noise = tau2_school / k + sigma2 / mn
+        shrink_m = tau2_muni / (tau2_muni + noise) if tau2_muni + noise > 0 else 0.0
+        effect_m = shrink_m * (np.mean([x for _, x in items]) - grand)
+        for (mm_, s), v in schools.items():
+            if mm_ != m:
+                continue
+            r = got[(m, s)]
+            shrink = tau2_school / (tau2_school + sigma2 / len(v)) if tau2_school + sigma2 / len(v) > 0 else 0.0
+            assert r.municipality_effect == pytest.approx(effect_m, rel=1e-7, abs=1e-7)
+            assert r.school_effect == pytest.approx(shrink * (np.mean(v) - grand - effect_m), rel=1e-7, abs=1e-7)
+
+
+def test_tree_models_generalise_at_least_like_the_mean(spark, sf_small):
+    for job in (md.proficiency_tree_model, md.proficiency_forest_model):
+        row = job(spark, sf_small).first()
+        assert row.n_test > 0
+        assert row.test_r2 > -0.05
