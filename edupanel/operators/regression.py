@@ -68,13 +68,36 @@ def _matrices(stats: dict, p: int):
     return xtx, xty, float(stats["yy"] or 0.0), float(stats["n"] or 0.0)
 
 
-def solve_normal_equations(stats: dict, n_features: int, rcond: float = 1e-10) -> dict:
+def min_norm_solution(stats: dict, n_features: int, rcond: float = 1e-10) -> dict:
+    """The minimum-norm least-squares coefficients from Gram statistics.
+
+    Defined for any design, singular or not: the fitted values are the
+    projection of y on the columns of X, and among the coefficient vectors
+    that give them this is the shortest (what ``numpy.linalg.lstsq`` returns).
+    Standard errors are not identifiable and are left NaN.
+    """
+    p = n_features + 1
+    xtx, xty, yy, n = _matrices(stats, p)
+    if n == 0:
+        raise SingularDesignError("no rows to fit")
+    beta = np.linalg.pinv(xtx, rcond=rcond, hermitian=True) @ xty
+    nan = np.full(p, np.nan)
+    return {"n": int(round(n)), "beta": beta, "se": nan, "t": nan, "sse": float("nan"), "mse": float("nan")}
+
+
+def solve_normal_equations(stats: dict, n_features: int, rcond: float = 1e-10, allow_singular: bool = False) -> dict:
     """Coefficients, standard errors and t values from Gram statistics.
 
     Standard errors are sqrt(MSE * diag((X'X)^-1)) with MSE = SSE/(n - p).
     Raises ``SingularDesignError`` when X'X is (numerically) rank deficient,
-    for example a constant feature or two identical features.
+    for example a constant feature or two identical features; with
+    ``allow_singular`` such a design gets the minimum-norm solution instead.
     """
+    if allow_singular:
+        try:
+            return solve_normal_equations(stats, n_features, rcond)
+        except SingularDesignError:
+            return min_norm_solution(stats, n_features, rcond)
     p = n_features + 1
     xtx, xty, yy, n = _matrices(stats, p)
     if n <= p:

@@ -60,22 +60,27 @@ def split_grams(spark: SparkSession, data_dir: str, municipality: int | None = p
     return {bool(r["is_test"]): r.asDict() for r in gram.collect()}
 
 
-def fit_training_rows(spark: SparkSession, data_dir: str, municipality: int | None = presets.CITY_CODE) -> dict:
-    """Least-squares fit on the training side of the hold-out split."""
-    return fit_split(split_grams(spark, data_dir, municipality))
+def fit_training_rows(
+    spark: SparkSession, data_dir: str, municipality: int | None = presets.CITY_CODE, allow_singular: bool = False
+) -> dict:
+    """Least-squares fit on the training side of the hold-out split
+    (minimum-norm coefficients for a singular design when allowed)."""
+    return fit_split(split_grams(spark, data_dir, municipality), allow_singular)
 
 
-def fit_split(grams: dict[bool, dict]) -> dict:
+def fit_split(grams: dict[bool, dict], allow_singular: bool = False) -> dict:
     if False not in grams:
         raise ols.SingularDesignError("no training rows to fit")
-    fit = ols.solve_normal_equations(grams[False], len(FEATURES))
+    fit = ols.solve_normal_equations(grams[False], len(FEATURES), allow_singular=allow_singular)
     n_test, r2 = ols.r2_from_gram(grams.get(True), fit["beta"])
     return {**fit, "n_train": fit["n"], "n_test": n_test, "test_r2": r2}
 
 
 def ols_predict(spark: SparkSession, data_dir: str, municipality: int = presets.CITY_CODE) -> DataFrame:
-    """Prediction of every regression row (both sides) from the training fit."""
-    fit = fit_training_rows(spark, data_dir, municipality)
+    """Prediction of every regression row (both sides) from the training fit.
+
+    Predictions are defined for a singular design too (the minimum-norm fit)."""
+    fit = fit_training_rows(spark, data_dir, municipality, allow_singular=True)
     rows = regression_rows(spark, data_dir, municipality)
     return rows.select("ID_ALUNO", "is_test", "label", ols.linear_prediction(FEATURES, fit["beta"]).alias("prediction"))
 
@@ -86,8 +91,9 @@ def _r2_table(spark: SparkSession, fit: dict) -> DataFrame:
 
 def regression_test_r2(spark: SparkSession, data_dir: str, municipality: int = presets.CITY_CODE) -> DataFrame:
     """Coefficient of determination of the training fit on the held-out rows
-    (SST around the test rows' mean; NULL below two test rows)."""
-    return _r2_table(spark, fit_training_rows(spark, data_dir, municipality))
+    (SST around the test rows' mean; NULL below two test rows).  A singular
+    design is scored with its minimum-norm fit."""
+    return _r2_table(spark, fit_training_rows(spark, data_dir, municipality, allow_singular=True))
 
 
 def proficiency_regression_report(

@@ -183,3 +183,25 @@ def test_tree_models_generalise_at_least_like_the_mean(spark, sf_small):
         row = job(spark, sf_small).first()
         assert row.n_test > 0
         assert row.test_r2 > -0.05
+
+
+def test_singular_design_predicts_with_the_minimum_norm_fit(spark):
+    # Made-up rows: feature b is zero everywhere, so the design is singular.
+    df = spark.createDataFrame([(float(i % 3), 0.0, 2.0 + 3.0 * (i % 3) + (i % 2)) for i in range(30)], "a double, b double, y double")
+    stats = ols.collect_gram(ols.gram_aggregate(df, ["a", "b"], label="y"))
+    with pytest.raises(ols.SingularDesignError):
+        ols.solve_normal_equations(stats, 2)
+    fit = ols.solve_normal_equations(stats, 2, allow_singular=True)
+    x = np.array([[1.0, i % 3, 0.0] for i in range(30)])
+    y = np.array([2.0 + 3.0 * (i % 3) + (i % 2) for i in range(30)])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    assert np.allclose(fit["beta"], beta, atol=1e-8)
+
+
+def test_prediction_jobs_run_on_the_smallest_tables(spark, sf_tiny):
+    preds = md.ols_predict(spark, sf_tiny).collect()
+    assert preds and all(r.prediction == r.prediction for r in preds)
+    r2 = md.regression_test_r2(spark, sf_tiny).first()
+    assert r2.n_train == len([p for p in preds if not p.is_test])
+    with pytest.raises(ols.SingularDesignError):
+        md.proficiency_regression_report(spark, sf_tiny)
