@@ -34,6 +34,21 @@ def current_census_rows(census: DataFrame) -> DataFrame:
     return latest_per_key(census, CENSUS_KEY, LOAD_TIME)
 
 
+def current_census_rows_where(census: DataFrame, condition) -> DataFrame:
+    """Current census rows satisfying ``condition`` (for example one city),
+    without de-duplicating the whole census.
+
+    A school-year whose latest version satisfies the condition has at least
+    one row that does, so only the keys with such a row are kept (a semi-join
+    whose key side comes from a scan the condition is pushed into); the
+    latest version is then taken over those keys alone and the condition
+    applied to it.  The result equals filtering all current rows.
+    """
+    keys = census.filter(condition).select(*CENSUS_KEY).distinct()
+    candidates = census.join(keys, list(CENSUS_KEY), "left_semi")
+    return current_census_rows(candidates).filter(condition)
+
+
 def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Drop exact repeats.
 

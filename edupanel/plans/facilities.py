@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from edupanel import presets
 from edupanel.functions.columns import percent, short_decimal_text
-from edupanel.operators.dedup import current_census_rows
+from edupanel.operators.dedup import current_census_rows, current_census_rows_where
 from edupanel.operators.indicators import (
     INDEX_COLUMN,
     index_distribution,
@@ -38,7 +38,8 @@ def current_census(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 
 def city_facilities(spark: SparkSession, data_dir: str, municipality: int = presets.CITY_CODE) -> DataFrame:
     """Current census rows of one municipality with the facility index and derived flags."""
-    city = current_census(spark, data_dir).filter(F.col("CO_MUNICIPIO") == municipality)
+    census = read_table(spark, data_dir, SCHOOL_CENSUS).select(*_CENSUS_FACILITY_COLUMNS)
+    city = current_census_rows_where(census, F.col("CO_MUNICIPIO") == municipality)
     return with_facility_indicators(city)
 
 

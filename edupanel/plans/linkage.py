@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from edupanel import presets
 from edupanel.functions.columns import hash_split_is_test, is_finite, nan_to_null
-from edupanel.operators.dedup import current_census_rows, distinct_rows
+from edupanel.operators.dedup import current_census_rows, current_census_rows_where, distinct_rows
 from edupanel.session import run_dir
 from edupanel.sources import sinks
 from edupanel.sources.tables import SCHOOL_CENSUS, STUDENT_ASSESSMENT, read_table
@@ -28,11 +28,17 @@ def students(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, data_dir, STUDENT_ASSESSMENT), STUDENT_KEY)
 
 
-def current_schools(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Current census rows with the key, ``CO_MUNICIPIO`` and ``columns``."""
-    wanted = ["CO_ENTIDADE", "NU_ANO_CENSO", "loaded_at"] + [c for c in columns if c not in ("CO_ENTIDADE", "NU_ANO_CENSO")]
+def current_schools(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], municipality: int | None = None
+) -> DataFrame:
+    """Current census rows with the key and ``columns``, optionally only those
+    of one municipality (selected without de-duplicating the whole census)."""
+    extra = ["CO_MUNICIPIO"] if municipality is not None else []
+    wanted = ["CO_ENTIDADE", "NU_ANO_CENSO", "loaded_at", *extra] + [c for c in columns if c not in ("CO_ENTIDADE", "NU_ANO_CENSO")]
     census = read_table(spark, data_dir, SCHOOL_CENSUS).select(*dict.fromkeys(wanted))
-    return current_census_rows(census).drop("loaded_at")
+    if municipality is None:
+        return current_census_rows(census).drop("loaded_at")
+    return current_census_rows_where(census, F.col("CO_MUNICIPIO") == municipality).drop("loaded_at")
 
 
 _LINK_SCHOOL_COLUMNS = ("NO_ENTIDADE", "DT_ANO_LETIVO_INICIO", "CO_MUNICIPIO", "TP_LOCALIZACAO", "TP_DEPENDENCIA") + presets.CENSUS_FLAGS
@@ -49,7 +55,7 @@ def school_student_link(
 ) -> DataFrame:
     """Each current census row of a city's school paired with every assessed
     student of that school, whatever the years; written as a table."""
-    schools = current_schools(spark, data_dir, _LINK_SCHOOL_COLUMNS).filter(F.col("CO_MUNICIPIO") == municipality)
+    schools = current_schools(spark, data_dir, _LINK_SCHOOL_COLUMNS, municipality)
     pupils = students(spark, data_dir)
     linked = schools.join(pupils, schools.CO_ENTIDADE == pupils.ID_ESCOLA, "inner")
     out = linked.select(
@@ -76,9 +82,7 @@ def students_with_school_year(
 ) -> DataFrame:
     """Students joined to the current census row of their school in their
     edition year (inner), optionally for one municipality's schools."""
-    schools = current_schools(spark, data_dir, ["CO_MUNICIPIO", *school_columns])
-    if municipality is not None:
-        schools = schools.filter(F.col("CO_MUNICIPIO") == municipality)
+    schools = current_schools(spark, data_dir, ["CO_MUNICIPIO", *school_columns], municipality)
     pupils = students(spark, data_dir)
     return pupils.join(
         schools,

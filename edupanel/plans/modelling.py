@@ -40,9 +40,7 @@ def _school_year_label_sums(spark: SparkSession, data_dir: str, group_cols: Sequ
         F.sum(presets.REGRESSION_TARGET).alias("y_sum"),
         F.sum(F.col(presets.REGRESSION_TARGET) * F.col(presets.REGRESSION_TARGET)).alias("y_sq"),
     )
-    schools = current_schools(spark, data_dir, ["CO_MUNICIPIO", *FEATURES])
-    if municipality is not None:
-        schools = schools.filter(F.col("CO_MUNICIPIO") == municipality)
+    schools = current_schools(spark, data_dir, FEATURES, municipality)
     for f in FEATURES:
         schools = schools.filter(F.col(f).isNotNull())
     return sums.join(

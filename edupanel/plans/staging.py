@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from edupanel import presets
-from edupanel.operators.dedup import CENSUS_KEY, LOAD_TIME, current_census_rows, distinct_rows, latest_per_key
+from edupanel.operators.dedup import CENSUS_KEY, LOAD_TIME, current_census_rows_where, distinct_rows, latest_per_key
 from edupanel.session import run_dir
 from edupanel.sources import sinks
 from edupanel.sources.tables import SCHOOL_CENSUS, read_table
@@ -35,8 +35,8 @@ def city_census_extract(
     the 23 used columns plus ``ano``; values unchanged."""
     require_columns(census, list(presets.SCHOOL_COLUMNS) + ["NU_ANO_CENSO", LOAD_TIME], "school census")
     rows = census.select(*dict.fromkeys([*presets.SCHOOL_COLUMNS, "NU_ANO_CENSO", LOAD_TIME]))
-    current = current_census_rows(rows.filter(F.col("NU_ANO_CENSO").isin(list(years))))
-    city = current.filter(F.col("CO_MUNICIPIO") == municipality)
+    in_years = rows.filter(F.col("NU_ANO_CENSO").isin(list(years)))
+    city = current_census_rows_where(in_years, F.col("CO_MUNICIPIO") == municipality)
     return city.select(*presets.SCHOOL_COLUMNS, F.col("NU_ANO_CENSO").cast("int").alias("ano"))
 
 
