@@ -130,7 +130,7 @@ class StagedCensus:
         combined = self.read(years).unionByName(rows.select(*[f.name for f in self.schema.fields]))
         merged = latest_per_key(combined, CENSUS_KEY, LOAD_TIME)
         target = f"{self.root}/data/m={seq:06d}"
-        merged.write.mode("overwrite").partitionBy("NU_ANO_CENSO").parquet(target)
+        sinks.clustered(merged, ["NU_ANO_CENSO"]).write.mode("overwrite").partitionBy("NU_ANO_CENSO").parquet(target)
         record = [(seq, load_id, y, f"{target}/NU_ANO_CENSO={y}") for load_id in load_ids for y in years]
         self.spark.createDataFrame(record, _PROGRESS_SCHEMA).write.mode("append").parquet(f"{self.root}/progress")
         self._log.extend(record)

@@ -32,6 +32,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def settings_for_input(input_bytes: int, partition_bytes: int = 128 << 20, min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle settings sized to the data a job reads.
+
+    The initial shuffle width gives about ``partition_bytes`` per partition
+    for the whole input (adaptive execution then coalesces what turns out
+    smaller), scan splits stay at that size, and a shuffle partition five
+    times the median and above 256 MB counts as skewed and is split.
+    """
+    width = max(min_partitions, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 << 20),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "edupanel") -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app)

@@ -12,9 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by the output partition columns before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution cluster each folder's rows
+    into few files while splitting a folder with an outsized share of the
+    rows into advisory-sized pieces, so neither small files nor one huge task
+    result.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
     """Write Parquet, optionally one folder per partition value; read it back."""
-    writer = df.write.mode(mode)
+    writer = clustered(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -33,7 +44,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     A rerun for some years leaves the other years' folders untouched.
     """
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -43,7 +55,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def write_csv_per_key(df: DataFrame, path: str, key: str) -> DataFrame:
     """One delimited table with a header per value of ``key`` (``key=<value>/``)."""
-    df.repartition(key).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    clustered(df, [key]).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
     schema = T.StructType([f for f in df.schema.fields if f.name != key] + [df.schema[key]])
     back = df.sparkSession.read.schema(schema).option("header", True).csv(path)
     return back.select(*df.columns)

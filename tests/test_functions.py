@@ -58,3 +58,12 @@ def test_hash_split_is_stable(spark):
     assert a == b
     share = sum(a.values()) / len(a)
     assert 0.07 < share < 0.13
+
+
+def test_settings_scale_with_the_input():
+    from edupanel.session import settings_for_input
+
+    small = settings_for_input(1 << 20)
+    big = settings_for_input(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
