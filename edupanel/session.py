@@ -51,9 +51,11 @@ def settings_for_input(input_bytes: int, partition_bytes: int = 128 << 20, min_p
     }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "edupanel") -> SparkSession:
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "edupanel") -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
