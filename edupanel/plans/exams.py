@@ -253,10 +253,7 @@ def exam_row_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     exam = exam_rows(read_table(spark, data_dir, EXAM_CANDIDATES), years=None)
     checked = exam_validation_reasons(exam)
     out = out_dir or run_dir(spark, "exam_row_validation")
-    clean = checked.filter(F.size("reasons") == 0).drop("reasons")
-    sinks.write_parquet(clean, f"{out}/clean")
-    bad = checked.filter(F.size("reasons") > 0).select("NU_INSCRICAO", "NU_ANO", F.explode("reasons").alias("reason"))
-    return sinks.write_parquet(bad, f"{out}/quarantine")
+    return sinks.split_by_reasons(checked, out, ["NU_INSCRICAO", "NU_ANO"])
 
 
 def municipality_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:

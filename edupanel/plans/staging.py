@@ -211,9 +211,7 @@ def census_row_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     census = distinct_rows(read_table(spark, data_dir, SCHOOL_CENSUS), (*CENSUS_KEY, LOAD_TIME))
     checked = census_rule_violations(census)
     out = out_dir or run_dir(spark, "census_row_validation")
-    sinks.write_parquet(checked.filter(F.size("reasons") == 0).drop("reasons"), f"{out}/clean")
-    bad = checked.filter(F.size("reasons") > 0).select(*CENSUS_KEY, LOAD_TIME, F.explode("reasons").alias("reason"))
-    return sinks.write_parquet(bad, f"{out}/quarantine")
+    return sinks.split_by_reasons(checked, out, [*CENSUS_KEY, LOAD_TIME])
 
 
 def census_rectification_diff(spark: SparkSession, data_dir: str) -> DataFrame:

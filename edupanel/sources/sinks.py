@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -59,3 +61,26 @@ def write_csv_per_key(df: DataFrame, path: str, key: str) -> DataFrame:
     schema = T.StructType([f for f in df.schema.fields if f.name != key] + [df.schema[key]])
     back = df.sparkSession.read.schema(schema).option("header", True).csv(path)
     return back.select(*df.columns)
+
+
+def split_by_reasons(checked: DataFrame, path: str, keys: Sequence[str], reasons_col: str = "reasons") -> DataFrame:
+    """Write rows that break no rule and rows that break some apart, in one
+    pass: ``<path>/rows/status=clean`` and ``<path>/rows/status=quarantine``
+    (rows with their reasons), then the quarantine as one row per key and
+    broken rule at ``<path>/quarantine``, which is returned.
+    """
+    status = F.when(F.size(reasons_col) == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    rows = checked.withColumn("status", status)
+    clustered(rows, ["status"]).write.mode("overwrite").partitionBy("status").parquet(f"{path}/rows")
+    try:
+        held = checked.sparkSession.read.schema(checked.schema).parquet(f"{path}/rows/status=quarantine")
+    except AnalysisException:
+        held = checked.limit(0)
+    exploded = held.select(*keys, F.explode(reasons_col).alias("reason"))
+    return write_parquet(exploded, f"{path}/quarantine")
+
+
+def clean_rows(spark, path: str) -> DataFrame:
+    """The rows of a split that broke no rule, without the reasons column."""
+    return spark.read.parquet(f"{path}/rows/status=clean").drop("reasons")
+

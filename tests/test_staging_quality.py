@@ -64,3 +64,17 @@ def test_missingness_profile_covers_every_column(spark, odd_dir):
     for r in rows:
         assert r.n_rows == n
         assert r.n_missing == census.filter(census[r.column_name].isNull()).count()
+
+
+def test_validation_writes_clean_and_quarantined_rows_apart(spark, odd_dir, tmp_path):
+    from edupanel.sources.sinks import clean_rows
+
+    out = str(tmp_path / "checked")
+    bad = st.census_row_validation(spark, odd_dir, out_dir=out)
+    clean = clean_rows(spark, out)
+    census = spark.read.parquet(f"{odd_dir}/school_census.parquet").dropDuplicates()
+    bad_keys = {tuple(r) for r in bad.select("CO_ENTIDADE", "NU_ANO_CENSO", "loaded_at").distinct().collect()}
+    clean_keys = {tuple(r) for r in clean.select("CO_ENTIDADE", "NU_ANO_CENSO", "loaded_at").collect()}
+    assert not bad_keys & clean_keys
+    assert len(bad_keys) + clean.count() == census.count()
+    assert "reasons" not in clean.columns and "status" not in clean.columns
