@@ -114,11 +114,13 @@ def usable_for_regression(df: DataFrame, features: Sequence[str] = presets.REGRE
 
 def regression_rows(spark: SparkSession, data_dir: str, municipality: int | None = presets.CITY_CODE) -> DataFrame:
     """Linked students usable for the facility regression: ID_ALUNO, ID_UF,
-    school, year, the six features as doubles, ``label`` and ``is_test``."""
+    ID_MUNICIPIO, school, year, the six features as doubles, ``label`` and
+    ``is_test``."""
     linked = usable_for_regression(students_with_school_year(spark, data_dir, presets.REGRESSION_FEATURES, municipality))
     return linked.select(
         "ID_ALUNO",
         "ID_UF",
+        "ID_MUNICIPIO",
         "ID_ESCOLA",
         F.col("ID_PROVA_BRASIL").alias("ano"),
         *[F.col(f).cast("double").alias(f) for f in presets.REGRESSION_FEATURES],

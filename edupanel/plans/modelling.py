@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from edupanel import presets
 from edupanel.functions.columns import hash_split_is_test, is_finite
 from edupanel.operators import regression as ols
+from edupanel.operators.multilevel import nested_random_intercepts
 from edupanel.plans.linkage import current_schools, regression_rows, students
 from edupanel.session import run_dir
 from edupanel.sources import sinks
@@ -212,70 +213,33 @@ def proficiency_forest_model(
 
 
 def school_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested random-intercept model of maths proficiency: students within
-    schools within municipalities, fitted by moments with empirical-Bayes
-    shrinkage.
-
-    Variance components: within-school variance from pooled within-school
-    sums of squares; between-school (within municipality) and
-    between-municipality variances from the spread of school and
-    municipality means net of their sampling variance (floored at 0).
-    Each school's effect is its mean's deviation from its municipality's
-    shrunken mean, shrunk by tau2 / (tau2 + sigma2 / n).  All statistics are
-    grouped aggregations; the per-school output is one row per school.
+    """Hierarchical model of maths proficiency: school facilities as fixed
+    effects, schools nested in municipalities as random intercepts.
+
+    Two stages: the facility coefficients are the national least-squares fit
+    (from the Gram aggregate); the students' residuals then get nested
+    random intercepts by moments with empirical-Bayes shrinkage.  One row per
+    school: students, mean proficiency, the facility (fixed) part, the
+    municipality and school effects, the fitted school mean and the variance
+    components.  Written to the shared folder and returned.
     """
-    pupils = students(spark, data_dir).filter(is_finite(presets.REGRESSION_TARGET))
-    y = F.col(presets.REGRESSION_TARGET)
-    per_school = pupils.groupBy("ID_MUNICIPIO", "ID_ESCOLA").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"), F.var_pop(y).alias("var_within")
+    fit = national_fit(spark, data_dir)
+    rows = regression_rows(spark, data_dir, None)
+    fixed = ols.linear_prediction(FEATURES, fit["beta"])
+    resid = rows.select("ID_MUNICIPIO", "ID_ESCOLA", "label", fixed.alias("_fixed"), (F.col("label") - fixed).alias("_resid"))
+    effects = nested_random_intercepts(resid, "_resid", "ID_MUNICIPIO", "ID_ESCOLA")
+    means = resid.groupBy("ID_MUNICIPIO", "ID_ESCOLA").agg(F.avg("label").alias("mean_mt"), F.avg("_fixed").alias("fixed_mt"))
+    out = effects.join(means, ["ID_MUNICIPIO", "ID_ESCOLA"]).select(
+        "ID_MUNICIPIO",
+        "ID_ESCOLA",
+        F.col("n").alias("students"),
+        "mean_mt",
+        "fixed_mt",
+        F.col("group_effect").alias("municipality_effect"),
+        F.col("unit_effect").alias("school_effect"),
+        (F.col("fixed_mt") + F.col("grand_mean") + F.col("group_effect") + F.col("unit_effect")).alias("predicted_mt"),
+        F.col("sigma2").alias("sigma2_student"),
+        F.col("tau2_unit").alias("tau2_school"),
+        F.col("tau2_group").alias("tau2_municipality"),
     )
-    per_school = per_school.persist()
-    try:
-        totals = per_school.agg(
-            F.sum("n").alias("N"),
-            F.count(F.lit(1)).alias("S"),
-            F.sum(F.col("var_within") * F.col("n")).alias("ssw"),
-            (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("grand"),
-        ).first()
-        sigma2 = totals["ssw"] / max(totals["N"] - totals["S"], 1)
-        grand = totals["grand"]
-        per_muni = per_school.groupBy("ID_MUNICIPIO").agg(
-            F.count(F.lit(1)).alias("schools"),
-            F.sum("n").alias("muni_n"),
-            F.avg("mean").alias("muni_mean"),
-            F.var_samp("mean").alias("var_school_means"),
-            F.avg(F.lit(sigma2) / F.col("n")).alias("noise_school"),
-        )
-        comp = per_muni.agg(
-            F.avg(F.col("var_school_means") - F.col("noise_school")).alias("tau2_school"),
-            F.var_samp("muni_mean").alias("var_muni_means"),
-            F.avg(F.lit(sigma2) / F.col("muni_n")).alias("noise_muni"),
-        ).first()
-        tau2_school = max(comp["tau2_school"] or 0.0, 0.0)
-        tau2_muni = max((comp["var_muni_means"] or 0.0) - (comp["noise_muni"] or 0.0), 0.0)
-        muni_noise = F.lit(tau2_school) / F.col("schools") + F.lit(sigma2) / F.col("muni_n")
-        muni_shrink = F.when(F.lit(tau2_muni) + muni_noise > 0, F.lit(tau2_muni) / (F.lit(tau2_muni) + muni_noise)).otherwise(0.0)
-        munis = per_muni.select(
-            "ID_MUNICIPIO", (muni_shrink * (F.col("muni_mean") - F.lit(grand))).alias("municipality_effect")
-        )
-        school_noise = F.lit(sigma2) / F.col("n")
-        school_shrink = F.when(F.lit(tau2_school) + school_noise > 0, F.lit(tau2_school) / (F.lit(tau2_school) + school_noise)).otherwise(0.0)
-        joined = per_school.join(munis, "ID_MUNICIPIO")
-        muni_level = F.lit(grand) + F.col("municipality_effect")
-        effect = school_shrink * (F.col("mean") - muni_level)
-        out = joined.select(
-            "ID_MUNICIPIO",
-            "ID_ESCOLA",
-            F.col("n").alias("students"),
-            F.col("mean").alias("mean_mt"),
-            F.lit(grand).alias("grand_mean"),
-            "municipality_effect",
-            effect.alias("school_effect"),
-            (muni_level + effect).alias("predicted_mt"),
-            F.lit(sigma2).alias("sigma2_student"),
-            F.lit(tau2_school).alias("tau2_school"),
-            F.lit(tau2_muni).alias("tau2_municipality"),
-        )
-        return sinks.write_parquet(out, run_dir(spark, "school_effects_model"))
-    finally:
-        per_school.unpersist()
+    return sinks.write_parquet(out, run_dir(spark, "school_effects_model"))

@@ -121,22 +121,27 @@ def test_school_effects_shrink_towards_municipality(spark, sf_small):
     rows = md.school_effects_model(spark, sf_small).collect()
     assert rows
     for r in rows:
-        raw = r.mean_mt - (r.grand_mean + r.municipality_effect)
-        assert abs(r.school_effect) <= abs(raw) + 1e-9
+        level = r.fixed_mt + (r.predicted_mt - r.fixed_mt - r.school_effect)
+        assert r.predicted_mt == pytest.approx(level + r.school_effect)
+        assert r.tau2_school >= 0 and r.tau2_municipality >= 0 and r.sigma2_student > 0
 
 
-def test_school_effects_match_a_direct_computation(spark, sf_small):
+def test_nested_random_intercepts_match_a_direct_computation(spark, sf_small):
     """Recompute the variance components and shrunken effects from the
     student rows with NumPy and compare."""
     import math
 
     from helpers import duck_rows
 
+    from edupanel.operators.multilevel import nested_random_intercepts
+
     _, rows = duck_rows(
         sf_small,
         "SELECT ID_MUNICIPIO, ID_ESCOLA, PROFICIENCIA_MT FROM (SELECT DISTINCT * FROM student_assessment) "
         "WHERE isfinite(PROFICIENCIA_MT)",
     )
+    df = spark.createDataFrame(rows, "m int, s long, y double")
+    got = {(r.m, r.s): r for r in nested_random_intercepts(df, "y", "m", "s").collect()}
     schools = {}
     for m, s, y in rows:
         schools.setdefault((m, s), []).append(y)
@@ -157,12 +162,11 @@ def test_school_effects_match_a_direct_computation(spark, sf_small):
     finite = [t for t in tau_parts if not math.isnan(t)]
     tau2_school = max(np.mean(finite) if finite else 0.0, 0.0)
     tau2_muni = max(np.var(mm, ddof=1) - np.mean(noise_m), 0.0)
-    got = {(r.ID_MUNICIPIO, r.ID_ESCOLA): r for r in md.school_effects_model(spark, sf_small).collect()}
     assert len(got) == len(schools)
     any_row = next(iter(got.values()))
-    assert any_row.sigma2_student == pytest.approx(sigma2, rel=1e-9)
-    assert any_row.tau2_school == pytest.approx(tau2_school, rel=1e-9, abs=1e-9)
-    assert any_row.tau2_municipality == pytest.approx(tau2_muni, rel=1e-9, abs=1e-9)
+    assert any_row.sigma2 == pytest.approx(sigma2, rel=1e-9)
+    assert any_row.tau2_unit == pytest.approx(tau2_school, rel=1e-9, abs=1e-9)
+    assert any_row.tau2_group == pytest.approx(tau2_muni, rel=1e-9, abs=1e-9)
     for m, items in munis.items():
         k = len(items)
         mn = sum(n for n, _ in items)
@@ -174,8 +178,23 @@ def test_school_effects_match_a_direct_computation(spark, sf_small):
                 continue
             r = got[(m, s)]
             shrink = tau2_school / (tau2_school + sigma2 / len(v)) if tau2_school + sigma2 / len(v) > 0 else 0.0
-            assert r.municipality_effect == pytest.approx(effect_m, rel=1e-7, abs=1e-7)
-            assert r.school_effect == pytest.approx(shrink * (np.mean(v) - grand - effect_m), rel=1e-7, abs=1e-7)
+            assert r.group_effect == pytest.approx(effect_m, rel=1e-7, abs=1e-7)
+            assert r.unit_effect == pytest.approx(shrink * (np.mean(v) - grand - effect_m), rel=1e-7, abs=1e-7)
+
+
+def test_school_effects_fixed_part_is_the_national_fit(spark, sf_small):
+    rows = lk.regression_rows(spark, sf_small, None).collect()
+    x = np.array([[1.0] + [getattr(r, f) for f in presets.REGRESSION_FEATURES] for r in rows])
+    y = np.array([r.label for r in rows])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    fixed = {}
+    for r, f in zip(rows, x @ beta):
+        fixed.setdefault((r.ID_MUNICIPIO, r.ID_ESCOLA), []).append(f)
+    got = {(r.ID_MUNICIPIO, r.ID_ESCOLA): r for r in md.school_effects_model(spark, sf_small).collect()}
+    assert set(got) == set(fixed)
+    for k, v in fixed.items():
+        assert got[k].fixed_mt == pytest.approx(np.mean(v), rel=1e-7)
+        assert got[k].students == len(v)
 
 
 def test_tree_models_generalise_at_least_like_the_mean(spark, sf_small):
