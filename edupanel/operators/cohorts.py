@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edupanel import presets
-from edupanel.functions.columns import age_band, is_present, recode, round_half_even, row_mean
+from edupanel.functions.columns import age_band, is_present, recode, row_mean
 from edupanel.operators.dedup import distinct_rows
 
 EXAM_KEY = ("NU_INSCRICAO",)
@@ -87,16 +87,3 @@ def subject_means(cohort: DataFrame, group_cols: Sequence[str], scores: Sequence
     )
     entries = [F.struct(F.lit(presets.SUBJECT_LABELS[s]).alias("area"), F.col(f"_m{i}").alias("x")) for i, s in enumerate(scores)]
     return wide.select(*group_cols, "candidates", F.inline(F.array(*entries)))
-
-
-def chart_points(df: DataFrame, chart: str, series: Column, x: Column, y: str, axis: tuple[float, float]) -> DataFrame:
-    """Labelled chart points: one-decimal label text and an in-range mark."""
-    lo, hi = axis
-    return df.select(
-        F.lit(chart).alias("chart"),
-        series.alias("series"),
-        x.alias("x"),
-        F.col(y).alias("y"),
-        round_half_even(y, 1).cast("string").alias("label"),
-        F.coalesce(F.col(y).between(lo, hi), F.lit(False)).alias("in_range"),
-    )

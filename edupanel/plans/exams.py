@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupanel import presets
-from edupanel.functions.columns import nan_to_null
+from edupanel.functions.columns import nan_to_null, round_half_even
 from edupanel.operators.cohorts import (
-    chart_points,
     exam_cohort,
     exam_rows,
     mean_by_sex_race as _mean_by_sex_race,
@@ -86,20 +85,40 @@ def score_chart_series(spark: SparkSession, data_dir: str, name: str = presets.C
     )
     # grouping_id bits are set for the columns a set leaves out.
     by_band, by_year, by_race_sex = 0b0111, 0b0011, 0b1100
-    bands = grouped.filter(F.col("_set") == by_band)
-    entries = [F.struct(F.lit(presets.SUBJECT_LABELS[s]).alias("area"), F.col(f"_m{i}").alias("x")) for i, s in enumerate(presets.SCORE_COLUMNS)]
-    subjects = bands.select("jovem", F.inline(F.array(*entries)))
-    years = grouped.filter(F.col("_set") == by_year)
-    race_sex = grouped.filter(
-        (F.col("_set") == by_race_sex)
-        & F.col("TP_SEXO").isNotNull()
+
+    def point(chart, series, x, y, axis):
+        lo, hi = axis
+        return F.struct(
+            F.lit(chart).alias("chart"), series.alias("series"), x.alias("x"), y.alias("y"),
+            F.lit(lo).alias("lo"), F.lit(hi).alias("hi"),
+        )
+
+    subjects = [
+        point("materias", F.col("jovem"), F.lit(presets.SUBJECT_LABELS[s]), F.col(f"_m{i}"), presets.SUBJECT_CHART_AXIS)
+        for i, s in enumerate(presets.SCORE_COLUMNS)
+    ]
+    year = point("anos", F.col("jovem"), F.col("NU_ANO").cast("string"), F.col("x"), presets.YEAR_CHART_AXIS)
+    race_sex = point("raca_sexo", sex_label(), race_label(), F.col("x"), presets.RACE_SEX_CHART_AXIS)
+    drawn = (
+        F.col("TP_SEXO").isNotNull()
         & F.col("TP_COR_RACA").isNotNull()
         & ~F.col("TP_COR_RACA").isin(list(presets.RACE_EXCLUDED))
     )
-    return (
-        chart_points(subjects, "materias", F.col("jovem"), F.col("area"), "x", presets.SUBJECT_CHART_AXIS)
-        .unionByName(chart_points(years, "anos", F.col("jovem"), F.col("NU_ANO").cast("string"), "x", presets.YEAR_CHART_AXIS))
-        .unionByName(chart_points(race_sex, "raca_sexo", sex_label(), race_label(), "x", presets.RACE_SEX_CHART_AXIS))
+    points = (
+        F.when(F.col("_set") == by_band, F.array(*subjects))
+        .when(F.col("_set") == by_year, F.array(year))
+        .when((F.col("_set") == by_race_sex) & drawn, F.array(race_sex))
+    )
+    # Every aggregated row emits its own points, so the grouping-sets
+    # aggregation feeds one projection (no union re-reading it per chart).
+    rows = grouped.select(F.inline(points))
+    return rows.select(
+        "chart",
+        "series",
+        "x",
+        "y",
+        round_half_even("y", 1).cast("string").alias("label"),
+        F.coalesce(F.col("y").between(F.col("lo"), F.col("hi")), F.lit(False)).alias("in_range"),
     )
 
 
