@@ -12,18 +12,26 @@ driver only receives the three variance components and the grand mean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edupanel.session import shared_root
 
 
-def nested_random_intercepts(df: DataFrame, value: str, group: str, unit: str) -> DataFrame:
+def nested_random_intercepts(
+    df: DataFrame, value: str, group: str, unit: str, extra_means: Sequence[str] = ()
+) -> DataFrame:
     """One row per unit: group, unit, n, mean, group_effect, unit_effect,
-    fitted (grand mean + both effects) and the variance components
-    sigma2 (within units), tau2_unit, tau2_group, grand_mean."""
+    fitted (grand mean + both effects), the variance components sigma2
+    (within units), tau2_unit, tau2_group, grand_mean, and the unit mean of
+    each ``extra_means`` column (computed in the same aggregation)."""
     y = F.col(value)
-    per_unit = df.groupBy(group, unit).agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"), F.var_pop(y).alias("_v"))
+    extras = [F.avg(c).alias(c) for c in extra_means]
+    per_unit = df.groupBy(group, unit).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"), F.var_pop(y).alias("_v"), *extras
+    )
     per_unit = per_unit.persist()
     try:
         totals = per_unit.agg(
@@ -69,6 +77,7 @@ def nested_random_intercepts(df: DataFrame, value: str, group: str, unit: str) -
             F.lit(tau2_unit).alias("tau2_unit"),
             F.lit(tau2_group).alias("tau2_group"),
             F.lit(grand).alias("grand_mean"),
+            *extra_means,
         )
         # Materialise in the shared checkpoint folder before the cached unit
         # table is released.

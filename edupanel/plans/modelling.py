@@ -227,9 +227,8 @@ def school_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = regression_rows(spark, data_dir, None)
     fixed = ols.linear_prediction(FEATURES, fit["beta"])
     resid = rows.select("ID_MUNICIPIO", "ID_ESCOLA", "label", fixed.alias("_fixed"), (F.col("label") - fixed).alias("_resid"))
-    effects = nested_random_intercepts(resid, "_resid", "ID_MUNICIPIO", "ID_ESCOLA")
-    means = resid.groupBy("ID_MUNICIPIO", "ID_ESCOLA").agg(F.avg("label").alias("mean_mt"), F.avg("_fixed").alias("fixed_mt"))
-    out = effects.join(means, ["ID_MUNICIPIO", "ID_ESCOLA"]).select(
+    effects = nested_random_intercepts(resid, "_resid", "ID_MUNICIPIO", "ID_ESCOLA", extra_means=["label", "_fixed"])
+    out = effects.withColumnsRenamed({"label": "mean_mt", "_fixed": "fixed_mt"}).select(
         "ID_MUNICIPIO",
         "ID_ESCOLA",
         F.col("n").alias("students"),
