@@ -1,0 +1 @@
+"""DataFrame building blocks: de-duplication, panels, cohorts, profiles, ordering, models."""

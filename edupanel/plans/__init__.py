@@ -1,0 +1 @@
+"""The jobs: one function per report, each taking (spark, data_dir, **options)."""

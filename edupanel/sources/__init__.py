@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, delimited drops, manifests, archives, sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest over load drops, restartable from checkpoints."""
