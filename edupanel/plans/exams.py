@@ -233,6 +233,48 @@ def exam_ingest_by_year(
     return written.filter(F.col("NU_ANO").isin(list(years)))
 
 
+def exam_answer_blank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exam year, home state and subject: candidates with an answer
+    string, answers marked, and the share left blank ('.') or marked twice
+    ('*').  Repeats count once; one aggregation over the four subjects."""
+    exam = exam_rows(read_table(spark, data_dir, EXAM_CANDIDATES), years=None)
+
+    def marks(c: str, mark: str):
+        return F.length(c) - F.length(F.regexp_replace(c, "[" + mark + "]", ""))
+
+    aggs = []
+    for i, c in enumerate(presets.ANSWER_COLUMNS):
+        aggs += [
+            F.count(c).alias(f"_c{i}"),
+            F.sum(F.length(c)).alias(f"_n{i}"),
+            F.sum(marks(c, ".")).alias(f"_b{i}"),
+            F.sum(marks(c, "*")).alias(f"_d{i}"),
+        ]
+    wide = exam.groupBy("NU_ANO", "SG_UF_RESIDENCIA").agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(presets.SUBJECT_LABELS["NU_NOTA_" + c.rsplit("_", 1)[1]]).alias("area"),
+            F.col(f"_c{i}").alias("candidates"),
+            F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("long").alias("answers"),
+            F.coalesce(F.col(f"_b{i}"), F.lit(0)).cast("long").alias("blank"),
+            F.coalesce(F.col(f"_d{i}"), F.lit(0)).cast("long").alias("double_marked"),
+        )
+        for i, c in enumerate(presets.ANSWER_COLUMNS)
+    ]
+    long = wide.select("NU_ANO", "SG_UF_RESIDENCIA", F.inline(F.array(*entries)))
+    return long.select(
+        "NU_ANO",
+        "SG_UF_RESIDENCIA",
+        "area",
+        "candidates",
+        "answers",
+        "blank",
+        "double_marked",
+        F.try_divide(F.col("blank"), F.col("answers")).alias("blank_share"),
+        F.try_divide(F.col("double_marked"), F.col("answers")).alias("double_share"),
+    )
+
+
 _ANSWER_PATTERN = "^[ABCDE.*]{45}$"
 _SUBJECTS = ("CN", "CH", "LC", "MT")
 
@@ -401,3 +443,20 @@ GROUP BY ALL"""
 DISTINCT_SCHOOLS_AND_CANDIDATES_SQL = """
 SELECT CO_MUNICIPIO_RESIDENCIA, NU_ANO, count(DISTINCT CO_ESCOLA) AS approx_schools, count(DISTINCT NU_INSCRICAO) AS candidates
 FROM exam_candidates WHERE CO_ESCOLA IS NOT NULL GROUP BY ALL"""
+
+ANSWER_BLANK_RATES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM exam_candidates),
+long AS (
+  SELECT NU_ANO, SG_UF_RESIDENCIA, a.area, a.s
+  FROM e, LATERAL (VALUES ('Ciências da Natureza', TX_RESPOSTAS_CN), ('Ciências Humanas', TX_RESPOSTAS_CH),
+                          ('Linguagens e Códigos', TX_RESPOSTAS_LC), ('Matemática', TX_RESPOSTAS_MT)) AS a(area, s)
+)
+SELECT NU_ANO, SG_UF_RESIDENCIA, area, count(s) AS candidates,
+       CAST(coalesce(sum(length(s)), 0) AS BIGINT) AS answers,
+       CAST(coalesce(sum(length(s) - length(replace(s, '.', ''))), 0) AS BIGINT) AS blank,
+       CAST(coalesce(sum(length(s) - length(replace(s, '*', ''))), 0) AS BIGINT) AS double_marked,
+       CASE WHEN coalesce(sum(length(s)), 0) = 0 THEN NULL
+            ELSE coalesce(sum(length(s) - length(replace(s, '.', ''))), 0) / sum(length(s)) END AS blank_share,
+       CASE WHEN coalesce(sum(length(s)), 0) = 0 THEN NULL
+            ELSE coalesce(sum(length(s) - length(replace(s, '*', ''))), 0) / sum(length(s)) END AS double_share
+FROM long GROUP BY ALL"""

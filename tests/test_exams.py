@@ -17,6 +17,7 @@ CASES = [
     (ex.exam_ingest_by_year, ex.CITY_EXAM_EXTRACT_SQL),
     (ex.exam_row_validation, ex.EXAM_CODEBOOK_VIOLATIONS_SQL),
     (ex.municipality_name_audit, ex.MUNICIPALITY_NAME_MISMATCHES_SQL),
+    (ex.exam_answer_blank_rates, ex.ANSWER_BLANK_RATES_SQL),
 ]
 
 

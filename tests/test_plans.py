@@ -41,6 +41,7 @@ JVM_ONLY = [
     exams.approx_score_quantiles,
     exams.approx_distinct_schools,
     exams.municipality_name_audit,
+    exams.exam_answer_blank_rates,
     assessment.grade_frequency,
     assessment.approx_median_proficiency,
     assessment.orphan_student_report,
