@@ -55,6 +55,8 @@ def _expand_one(root: str, rel: str) -> list[tuple]:
                     out.append((rel, info.filename, 0, f"failed: {type(exc).__name__}"))
     except (zipfile.BadZipFile, OSError) as exc:
         out.append((rel, None, 0, f"corrupt: {type(exc).__name__}"))
+    if not out:
+        out.append((rel, None, 0, "empty"))
     return out
 
 

@@ -125,3 +125,13 @@ def test_combine_years_from_a_drop_tree(spark, tmp_path):
     assert {r.name for r in got.collect()} == {" Escola | Um ", "", None}
     with pytest.raises(MissingDropColumnError, match="note"):
         combine_years(spark, str(root), "ds/", "ROWS", "|", "id long, note string", [2015], "CODE", 7)
+
+
+def test_empty_archive_is_reported(spark, tmp_path):
+    root = tmp_path / "drops"
+    root.mkdir()
+    with zipfile.ZipFile(root / "none.zip", "w"):
+        pass
+    listing = spark.createDataFrame([("none.zip",)], "path string")
+    out = expand_archives(listing, str(root), 1).collect()
+    assert [(r.archive, r.member, r.status) for r in out] == [("none.zip", None, "empty")]
