@@ -23,11 +23,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's own)")
+    parser.add_argument("--shuffle-partitions", type=int, default=None, help="shuffle width (default: the session's own)")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"edupanel.plans.{module_name}"), function_name)
-    spark = build_session(args.master, shuffle_partitions=200)
+    spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -51,12 +51,19 @@ def settings_for_input(input_bytes: int, partition_bytes: int = 128 << 20, min_p
     }
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "edupanel") -> SparkSession:
-    """A session with the recommended settings (for local runs and tests)."""
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "edupanel"
+) -> SparkSession:
+    """A session with the recommended settings (for local runs and tests).
+
+    ``master=None`` keeps the master given by ``spark-submit``;
+    ``shuffle_partitions=None`` keeps the session's shuffle width.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
