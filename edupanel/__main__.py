@@ -5,7 +5,7 @@
 
 The job is ``<module>.<function>`` of ``edupanel.plans``; it is called as
 ``function(spark, data_dir)`` and its result is written as Parquet to
-``--out`` or printed with ``--show``.
+``--out`` (a new folder) or printed with ``--show``.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     result = job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ _PROGRESS_SCHEMA = T.StructType(
 class StagedCensus:
     """A staged census table kept as one folder per year and merge.
 
-    ``<root>/data/m=<seq>/NU_ANO_CENSO=<year>/`` holds a year's rows after a
+    ``<root>/data/m=<seq>-<id>/NU_ANO_CENSO=<year>/`` holds a year's rows after a
     merge; ``<root>/progress/`` lists, per merged load, the folders it wrote.
     A year's current rows are in the folder of its latest merge.  A merge
     writes new folders before recording progress, so a stop at any point
@@ -129,8 +130,10 @@ class StagedCensus:
         seq = max((r[0] for r in self._log), default=0) + 1
         combined = self.read(years).unionByName(rows.select(*[f.name for f in self.schema.fields]))
         merged = latest_per_key(combined, CENSUS_KEY, LOAD_TIME)
-        target = f"{self.root}/data/m={seq:06d}"
-        sinks.clustered(merged, ["NU_ANO_CENSO"]).write.mode("overwrite").partitionBy("NU_ANO_CENSO").parquet(target)
+        # A fresh folder per attempt: a merge cut short leaves an unreferenced
+        # folder behind and the retry writes beside it.
+        target = f"{self.root}/data/m={seq:06d}-{uuid.uuid4().hex[:8]}"
+        sinks.clustered(merged, ["NU_ANO_CENSO"]).write.mode("errorifexists").partitionBy("NU_ANO_CENSO").parquet(target)
         record = [(seq, load_id, y, f"{target}/NU_ANO_CENSO={y}") for load_id in load_ids for y in years]
         self.spark.createDataFrame(record, _PROGRESS_SCHEMA).write.mode("append").parquet(f"{self.root}/progress")
         self._log.extend(record)

@@ -51,8 +51,9 @@ class LayoutMismatchError(ValueError):
     """Files in one scan do not share the expected header."""
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
-    """Write ``df`` as delimited text with a header (one part file per task)."""
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Write ``df`` as delimited text with a header (one part file per task);
+    an existing folder is an error unless ``mode`` says otherwise."""
     df.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep).csv(path)
 
 

@@ -25,8 +25,12 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write Parquet, optionally one folder per partition value; read it back."""
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
+    """Write Parquet, optionally one folder per partition value; read it back.
+
+    An existing folder is an error unless ``mode`` says otherwise: jobs write
+    to new folders and never remove what they were pointed at.
+    """
     writer = clustered(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -43,7 +47,8 @@ def reread_parquet(df: DataFrame, path: str) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Write ``df`` over ``path`` replacing only the partitions it holds.
 
-    A rerun for some years leaves the other years' folders untouched.
+    Replacing is the point here: a rerun for some years rewrites those
+    years' folders and leaves the other years' folders untouched.
     """
     (
         clustered(df, partition_by)
@@ -57,7 +62,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def write_csv_per_key(df: DataFrame, path: str, key: str) -> DataFrame:
     """One delimited table with a header per value of ``key`` (``key=<value>/``)."""
-    clustered(df, [key]).write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    clustered(df, [key]).write.mode("errorifexists").partitionBy(key).option("header", True).csv(path)
     schema = T.StructType([f for f in df.schema.fields if f.name != key] + [df.schema[key]])
     back = df.sparkSession.read.schema(schema).option("header", True).csv(path)
     return back.select(*df.columns)
@@ -71,7 +76,7 @@ def split_by_reasons(checked: DataFrame, path: str, keys: Sequence[str], reasons
     """
     status = F.when(F.size(reasons_col) == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     rows = checked.withColumn("status", status)
-    clustered(rows, ["status"]).write.mode("overwrite").partitionBy("status").parquet(f"{path}/rows")
+    clustered(rows, ["status"]).write.mode("errorifexists").partitionBy("status").parquet(f"{path}/rows")
     try:
         held = checked.sparkSession.read.schema(checked.schema).parquet(f"{path}/rows/status=quarantine")
     except AnalysisException:
