@@ -83,3 +83,13 @@ def test_student_joins_move_school_year_sums(spark, sf_small):
     # Students are aggregated per school, year and grade below the join.
     join_at = plan.find("Join")
     assert join_at > 0 and "HashAggregate(keys=[ID_ESCOLA" in plan[join_at:]
+
+
+def test_city_rows_are_selected_before_deduplication(spark, sf_small):
+    plan = _plan(facilities.indicator_panel_nonnull_total(spark, sf_small))
+    assert "LeftSemi" in plan
+
+
+def test_distinct_school_sketch_is_not_mixed_with_a_distinct_aggregate(spark, sf_small):
+    plan = _plan(exams.approx_distinct_schools(spark, sf_small))
+    assert "Expand" not in plan and "count(distinct" not in plan
