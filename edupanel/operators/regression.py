@@ -85,7 +85,13 @@ def min_norm_solution(stats: dict, n_features: int, rcond: float = 1e-10) -> dic
     return {"n": int(round(n)), "beta": beta, "se": nan, "t": nan, "sse": float("nan"), "mse": float("nan")}
 
 
-def solve_normal_equations(stats: dict, n_features: int, rcond: float = 1e-10, allow_singular: bool = False) -> dict:
+def solve_normal_equations(
+    stats: dict,
+    n_features: int,
+    rcond: float = 1e-10,
+    allow_singular: bool = False,
+    names: Sequence[str] | None = None,
+) -> dict:
     """Coefficients, standard errors and t values from Gram statistics.
 
     Standard errors are sqrt(MSE * diag((X'X)^-1)) with MSE = SSE/(n - p).
@@ -95,20 +101,22 @@ def solve_normal_equations(stats: dict, n_features: int, rcond: float = 1e-10, a
     """
     if allow_singular:
         try:
-            return solve_normal_equations(stats, n_features, rcond)
+            return solve_normal_equations(stats, n_features, rcond, names=names)
         except SingularDesignError:
             return min_norm_solution(stats, n_features, rcond)
     p = n_features + 1
     xtx, xty, yy, n = _matrices(stats, p)
     if n <= p:
-        raise SingularDesignError(f"{int(n)} rows cannot identify {p} coefficients")
+        raise SingularDesignError(f"singular design: {int(n)} rows cannot identify {p} coefficients")
     d = np.sqrt(np.diag(xtx))
     if np.any(d == 0):
-        raise SingularDesignError("a feature is zero on every row")
+        terms = [INTERCEPT] + list(names or [f"feature {i}" for i in range(1, p)])
+        zero = ", ".join(t for t, v in zip(terms, d) if v == 0)
+        raise SingularDesignError(f"singular design: {zero} is zero on every row")
     scaled = xtx / np.outer(d, d)
     eig = np.linalg.eigvalsh(scaled)
     if eig.min() <= rcond * eig.max():
-        raise SingularDesignError("the design matrix is singular: a feature is constant or repeats another")
+        raise SingularDesignError("singular design: a feature is constant or a combination of others")
     inv = np.linalg.inv(scaled) / np.outer(d, d)
     beta = inv @ xty
     sse = max(yy - 2 * beta @ xty + beta @ xtx @ beta, 0.0)

@@ -70,7 +70,7 @@ def fit_training_rows(
 def fit_split(grams: dict[bool, dict], allow_singular: bool = False) -> dict:
     if False not in grams:
         raise ols.SingularDesignError("no training rows to fit")
-    fit = ols.solve_normal_equations(grams[False], len(FEATURES), allow_singular=allow_singular)
+    fit = ols.solve_normal_equations(grams[False], len(FEATURES), allow_singular=allow_singular, names=FEATURES)
     n_test, r2 = ols.r2_from_gram(grams.get(True), fit["beta"])
     return {**fit, "n_train": fit["n"], "n_test": n_test, "test_r2": r2}
 
@@ -117,7 +117,7 @@ def proficiency_regression_report(
 def national_fit(spark: SparkSession, data_dir: str) -> dict:
     sums = _school_year_label_sums(spark, data_dir, [], None)
     gram = ols.gram_aggregate(sums, FEATURES, weight="w", label_sum="y_sum", label_square_sum="y_sq")
-    return ols.solve_normal_equations(ols.collect_gram(gram), len(FEATURES))
+    return ols.solve_normal_equations(ols.collect_gram(gram), len(FEATURES), names=FEATURES)
 
 
 def regression_national_summary(spark: SparkSession, data_dir: str) -> DataFrame:

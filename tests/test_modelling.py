@@ -224,3 +224,8 @@ def test_prediction_jobs_run_on_the_smallest_tables(spark, sf_tiny):
     assert r2.n_train == len([p for p in preds if not p.is_test])
     with pytest.raises(ols.SingularDesignError):
         md.proficiency_regression_report(spark, sf_tiny)
+
+
+def test_singular_report_names_the_empty_feature(spark, sf_tiny):
+    with pytest.raises(ols.SingularDesignError, match="singular design: IN_AGUA_INEXISTENTE is zero on every row"):
+        md.proficiency_regression_report(spark, sf_tiny)
