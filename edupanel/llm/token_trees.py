@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edupanel.llm.packing import StringCache
+from edupanel.llm.packing import StringCache, string_cache
 from edupanel.llm.staging import stage
 
 LEAF_CHARS = 512
@@ -90,7 +90,7 @@ def token_tree(text: Column | str, tokenizer_file: str) -> Column:
 
     @F.arrow_udf(_TREE_DDL)
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = StringCache(tokenizer_file)
+        cache = string_cache(tokenizer_file)
         for texts in batches:
             trees = [TokenTree.build(t.as_py() or "", cache) for t in texts]
             yield pa.array([{"ends": t.ends, "sums": t.sums} for t in trees], _TREE)
@@ -112,7 +112,7 @@ def apply_edits(docs: DataFrame, tokenizer_file: str, text_col: str = "text", tr
 
     @F.arrow_udf(ddl)
     def update(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        cache = StringCache(tokenizer_file)
+        cache = string_cache(tokenizer_file)
         for texts, trees, edits in batches:
             out = []
             for t, stored, changes in zip(texts, trees, edits, strict=True):

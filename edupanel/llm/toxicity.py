@@ -36,7 +36,7 @@ MIN_CHI_SQUARED = 24.0
 MAX_LABELLED = 20_000
 _WORDS = re.compile(r"[^\W_]+")
 # Words whose terms a Python worker keeps at hand.
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 100_000
 
 
 def _term_hashes(word: str) -> list[int]:
@@ -47,7 +47,7 @@ def _term_hashes(word: str) -> list[int]:
 def term_finder(vocabulary: dict[int, int] | None = None) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its distinct term numbers: positions in
     ``vocabulary`` (hash to position), or plain hashes without one."""
-    known: dict[str, list[int]] = {}
+    known: dict[str, tuple[int, ...]] = {}
 
     def find(text: str | None) -> np.ndarray:
         found: set[int] = set()
@@ -59,7 +59,7 @@ def term_finder(vocabulary: dict[int, int] | None = None) -> Callable[[str | Non
                     terms = [vocabulary[t] for t in terms if t in vocabulary]
                 if len(known) >= _CACHED_WORDS:
                     known.clear()
-                known[word] = terms
+                known[word] = terms = tuple(terms)
             if terms:
                 found.update(terms)
         return np.fromiter(sorted(found), dtype=np.int64, count=len(found))
