@@ -48,7 +48,7 @@ def assessment_ingest(
 ) -> DataFrame:
     """Stage one city's assessment results, written partitioned by edition year."""
     staged = staged_students(spark, data_dir, editions, municipality)
-    return sinks.replace_partitions(staged, out_dir or run_dir(spark, "assessment_ingest"), ["ano"])
+    return sinks.replace_partitions(staged, out_dir or run_dir(spark, "assessment_ingest"), "ano", editions)
 
 
 def grade_frequency(
@@ -79,7 +79,8 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_by_position(spark: SparkSession, data_dir: str, municipality: int = presets.CITY_CODE) -> DataFrame:
     """A city's students ordered by id placed beside a column of ones of the
     same length, matched by row number (a full join on the number)."""
-    left = students(spark, data_dir).filter(F.col("ID_MUNICIPIO") == municipality)
+    in_city = read_table(spark, data_dir, STUDENT_ASSESSMENT).filter(F.col("ID_MUNICIPIO") == municipality)
+    left = distinct_rows(in_city, ("ID_ALUNO",))
     left = with_row_index(left.select("ID_ALUNO", "ID_ESCOLA", nan_to_null("PROFICIENCIA_MT").alias("PROFICIENCIA_MT")), ["ID_ALUNO"])
     size = left.count()
     right = spark.range(size).select(F.col("id").alias("row_index"), F.lit(1.0).alias("constant"))
@@ -206,7 +207,7 @@ def class_census_ingest(
         F.col("NU_ANO_CENSO").isin(list(years)) & (F.col("CO_MUNICIPIO") == municipality)
     )
     staged = distinct_rows(rows, CLASS_KEY).select(*presets.CLASS_COLUMNS, F.col("NU_ANO_CENSO").alias("ano"))
-    return sinks.replace_partitions(staged, out_dir or run_dir(spark, "class_census_ingest"), ["ano"])
+    return sinks.replace_partitions(staged, out_dir or run_dir(spark, "class_census_ingest"), "ano", years)
 
 
 def class_census_summary(spark: SparkSession, data_dir: str) -> DataFrame:

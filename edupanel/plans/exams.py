@@ -229,8 +229,7 @@ def exam_ingest_by_year(
     year replaces only that year's extract."""
     extract = city_exam_extract(spark, data_dir, years, name)
     out = out_dir or run_dir(spark, "exam_ingest_by_year")
-    written = sinks.replace_partitions(extract, out, ["NU_ANO"])
-    return written.filter(F.col("NU_ANO").isin(list(years)))
+    return sinks.replace_partitions(extract, out, "NU_ANO", years)
 
 
 def exam_answer_blank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +274,7 @@ def exam_answer_blank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_ANSWER_PATTERN = "^[ABCDE.*]{45}$"
+_ANSWER_PATTERN = r"^[ABCDE.*]{45}\z"
 _SUBJECTS = ("CN", "CH", "LC", "MT")
 
 

@@ -23,9 +23,17 @@ from edupanel.sources.tables import SCHOOL_CENSUS, STUDENT_ASSESSMENT, read_tabl
 STUDENT_KEY = ("ID_ALUNO",)
 
 
-def students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assessment rows, repeats once (rows sharing a student id are copies)."""
-    return distinct_rows(read_table(spark, data_dir, STUDENT_ASSESSMENT), STUDENT_KEY)
+def students(spark: SparkSession, data_dir: str, school_municipality: int | None = None) -> DataFrame:
+    """Assessment rows, repeats once (rows sharing a student id are copies).
+
+    With ``school_municipality``, only students of schools that some census
+    row places there; the others are dropped before repeats are looked for.
+    """
+    rows = read_table(spark, data_dir, STUDENT_ASSESSMENT)
+    if school_municipality is not None:
+        census = read_table(spark, data_dir, SCHOOL_CENSUS).filter(F.col("CO_MUNICIPIO") == school_municipality)
+        rows = rows.join(census.select(F.col("CO_ENTIDADE").alias("ID_ESCOLA")).distinct(), "ID_ESCOLA", "left_semi")
+    return distinct_rows(rows, STUDENT_KEY)
 
 
 def current_schools(
@@ -56,7 +64,7 @@ def school_student_link(
     """Each current census row of a city's school paired with every assessed
     student of that school, whatever the years; written as a table."""
     schools = current_schools(spark, data_dir, _LINK_SCHOOL_COLUMNS, municipality)
-    pupils = students(spark, data_dir)
+    pupils = students(spark, data_dir, municipality)
     linked = schools.join(pupils, schools.CO_ENTIDADE == pupils.ID_ESCOLA, "inner")
     out = linked.select(
         "ID_ESCOLA",
@@ -83,7 +91,7 @@ def students_with_school_year(
     """Students joined to the current census row of their school in their
     edition year (inner), optionally for one municipality's schools."""
     schools = current_schools(spark, data_dir, ["CO_MUNICIPIO", *school_columns], municipality)
-    pupils = students(spark, data_dir)
+    pupils = students(spark, data_dir, municipality)
     return pupils.join(
         schools,
         (pupils.ID_ESCOLA == schools.CO_ENTIDADE) & (pupils.ID_PROVA_BRASIL == schools.NU_ANO_CENSO),

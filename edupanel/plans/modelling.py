@@ -34,7 +34,7 @@ FEATURES = list(presets.REGRESSION_FEATURES)
 def _school_year_label_sums(spark: SparkSession, data_dir: str, group_cols: Sequence[str], municipality: int | None) -> DataFrame:
     """Students with a finite target aggregated per school, year and
     ``group_cols``, joined to the school's current features (all present)."""
-    pupils = students(spark, data_dir).filter(is_finite(presets.REGRESSION_TARGET))
+    pupils = students(spark, data_dir, municipality).filter(is_finite(presets.REGRESSION_TARGET))
     pupils = pupils.withColumn("is_test", hash_split_is_test("ID_ALUNO"))
     sums = pupils.groupBy("ID_ESCOLA", "ID_PROVA_BRASIL", *group_cols).agg(
         F.count(F.lit(1)).alias("w"),
@@ -155,6 +155,8 @@ def ols_fit_iterative(spark: SparkSession, data_dir: str, max_iter: int = 500, t
         fitIntercept=True,
     ).fit(assembled)
     iterations = int(model.summary.totalIterations)
+    if iterations >= max_iter:
+        raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
     rows = [(ols.INTERCEPT, float(model.intercept), iterations)]
     rows += [(f, float(c), iterations) for f, c in zip(FEATURES, model.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, coefficient double, iterations int")

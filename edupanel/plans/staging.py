@@ -51,8 +51,7 @@ def census_school_ingest(
     """Stage one city's school census for the requested years, partitioned by
     year; a rerun replaces only the requested years."""
     extract = city_census_extract(read_table(spark, data_dir, SCHOOL_CENSUS), years, municipality)
-    written = sinks.replace_partitions(extract, out_dir or run_dir(spark, "census_school_ingest"), ["ano"])
-    return written.filter(F.col("ano").isin(list(years)))
+    return sinks.replace_partitions(extract, out_dir or run_dir(spark, "census_school_ingest"), "ano", years)
 
 
 # ---------------------------------------------------------------------------
@@ -86,7 +85,9 @@ class StagedCensus:
         self.schema = schema
         try:
             rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/progress").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = []
         self._log = [tuple(r) for r in rows]
 
@@ -145,29 +146,26 @@ def merge_loads(
     staged_root: str,
     load_col: str = "source_file",
     max_loads: int | None = None,
-    loads_per_merge: int = 4,
 ) -> StagedCensus:
     """Merge the loads found in ``rows`` (one per value of ``load_col``) into
-    the staged table, oldest load first, skipping loads already merged.
-    Up to ``loads_per_merge`` consecutive loads share one merge job.
+    the staged table in one pass, skipping loads already merged.  A load is
+    known by its name, its number of rows and its last load time, so rows
+    delivered later under a name merged before are merged as well.
 
     The list of loads (one row per delivered file, with its years) is the
-    only thing brought to the driver; the merges themselves are Spark jobs.
+    only thing brought to the driver; the merge itself is a Spark job.
     """
     staged = StagedCensus(spark, staged_root, rows.schema)
     done = staged.merged_loads()
     loads = rows.groupBy(load_col).agg(
-        F.min(LOAD_TIME).alias("_first"), F.max(LOAD_TIME).alias("_last"), F.collect_set("NU_ANO_CENSO").alias("_years")
+        F.min(LOAD_TIME).alias("_first"), F.max(LOAD_TIME).alias("_last"), F.collect_set("NU_ANO_CENSO").alias("_years"), F.count("*").alias("_rows")
     )
-    ordered = [(str(r[0]), r[3]) for r in loads.orderBy("_first", "_last", load_col).collect()]
-    pending = [(load, years) for load, years in ordered if load not in done]
-    if max_loads is not None:
-        pending = pending[:max_loads]
-    for i in range(0, len(pending), max(1, loads_per_merge)):
-        chunk = pending[i : i + max(1, loads_per_merge)]
-        ids = [load for load, _ in chunk]
-        years = sorted({y for _, ys in chunk for y in ys})
-        staged.merge(ids, rows.filter(F.col(load_col).cast("string").isin(ids)), years)
+    version = F.concat_ws("|", load_col, "_rows", "_last").alias("_version")
+    ordered = loads.orderBy("_first", "_last", load_col).select(F.col(load_col).cast("string").alias("_load"), version, "_years").collect()
+    pending = [r for r in ordered if r["_version"] not in done][:max_loads]
+    if pending:
+        wanted = rows if len(pending) == len(ordered) else rows.filter(F.col(load_col).cast("string").isin([r["_load"] for r in pending]))
+        staged.merge([r["_version"] for r in pending], wanted, sorted({y for r in pending for y in r["_years"]}))
     return staged
 
 

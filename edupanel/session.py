@@ -34,15 +34,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def settings_for_input(input_bytes: int, partition_bytes: int = 128 << 20, min_partitions: int = 200) -> dict[str, str]:
+def settings_for_input(
+    input_bytes: int, partition_bytes: int = 128 << 20, min_partitions: int = 200, max_partitions: int = 20_000
+) -> dict[str, str]:
     """Shuffle settings sized to the data a job reads.
 
+    Beyond ``max_partitions``, which a driver can still track, partitions grow
+    instead: jobs here shuffle a small part of what they read.
+
     The initial shuffle width gives about ``partition_bytes`` per partition
     for the whole input (adaptive execution then coalesces what turns out
     smaller), scan splits stay at that size, and a shuffle partition five
     times the median and above 256 MB counts as skewed and is split.
     """
-    width = max(min_partitions, -(-int(input_bytes) // partition_bytes))
+    width = min(max_partitions, max(min_partitions, -(-int(input_bytes) // partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),

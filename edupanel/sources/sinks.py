@@ -44,20 +44,33 @@ def reread_parquet(df: DataFrame, path: str) -> DataFrame:
     return back.select(*df.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Write ``df`` over ``path`` replacing only the partitions it holds.
+def replace_partitions(df: DataFrame, path: str, partition_by: str, values: Sequence) -> DataFrame:
+    """Write ``df`` over ``path`` replacing the partitions of ``values``, and
+    return those partitions.
 
     Replacing is the point here: a rerun for some years rewrites those
-    years' folders and leaves the other years' folders untouched.
+    years' folders and leaves the other years' folders untouched.  A year that
+    has rows in ``path`` but none in ``df`` any more becomes empty.
     """
+    try:
+        stored = reread_parquet(df, path).filter(F.col(partition_by).isin(list(values)))
+        stale = {r[0] for r in stored.select(partition_by).distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stale = set()
+    if stale:
+        stale -= {r[0] for r in df.select(partition_by).distinct().collect()}
     (
-        clustered(df, partition_by)
+        clustered(df, [partition_by])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(partition_by)
         .parquet(path)
     )
-    return reread_parquet(df, path)
+    for value in stale:
+        df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+    return reread_parquet(df, path).filter(F.col(partition_by).isin(list(values)))
 
 
 def write_csv_per_key(df: DataFrame, path: str, key: str) -> DataFrame:
@@ -79,7 +92,9 @@ def split_by_reasons(checked: DataFrame, path: str, keys: Sequence[str], reasons
     clustered(rows, ["status"]).write.mode("errorifexists").partitionBy("status").parquet(f"{path}/rows")
     try:
         held = checked.sparkSession.read.schema(checked.schema).parquet(f"{path}/rows/status=quarantine")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         held = checked.limit(0)
     exploded = held.select(*keys, F.explode(reasons_col).alias("reason"))
     return write_parquet(exploded, f"{path}/quarantine")

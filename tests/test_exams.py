@@ -61,3 +61,11 @@ def test_rerun_of_one_year_keeps_the_others(spark, sf_small, tmp_path):
     again = ex.exam_ingest_by_year(spark, sf_small, years=[2016], out_dir=out)
     assert again.count() < full
     assert spark.read.parquet(out).count() == full
+
+
+def test_answers_followed_by_a_line_break_are_quarantined(spark, sf_small):
+    exam = spark.read.parquet(f"{sf_small}/exam_candidates.parquet").filter("TX_RESPOSTAS_MT is not null").limit(5)
+    # A corrupted answer string made up for the test.
+    broken = exam.selectExpr("* except (TX_RESPOSTAS_MT)", "concat(repeat('A', 45), '\\n') as TX_RESPOSTAS_MT")
+    assert broken.count() == 5
+    assert ex.exam_validation_reasons(broken).filter("array_contains(reasons, 'answers')").count() == 5

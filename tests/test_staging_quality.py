@@ -1,8 +1,10 @@
 import pytest
 from helpers import assert_same_rows
+from pyspark.sql import functions as F
 
 from edupanel.plans import quality as qa
 from edupanel.plans import staging as st
+from edupanel.sources import sinks
 
 CASES = [
     (st.census_school_ingest, st.CITY_CENSUS_EXTRACT_SQL),
@@ -41,6 +43,26 @@ def test_ingest_rerun_replaces_only_requested_years(spark, sf_small, tmp_path):
     assert spark.read.parquet(out).count() == first
 
 
+def test_upsert_merges_rows_delivered_later_under_a_known_name(spark, sf_tiny, tmp_path):
+    census = spark.read.parquet(f"{sf_tiny}/school_census.parquet")
+    root = str(tmp_path / "staged")
+    st.merge_loads(spark, census, root)
+    name = census.select("source_file").orderBy("source_file").first()[0]
+    later = census.filter(F.col("source_file") == name).withColumn("loaded_at", F.expr("loaded_at + interval 900 days")).withColumn("QT_FUNCIONARIOS", F.lit(-5))
+    staged = st.merge_loads(spark, census.unionByName(later), root).read()
+    assert staged.filter("QT_FUNCIONARIOS = -5").count() == later.select("CO_ENTIDADE", "NU_ANO_CENSO").distinct().count()
+    assert staged.count() == census.select("CO_ENTIDADE", "NU_ANO_CENSO").distinct().count()
+
+
+def test_rerun_empties_a_year_that_lost_its_rows(spark, tmp_path):
+    out = str(tmp_path / "years")
+    rows = spark.createDataFrame([(1, 2015), (2, 2016), (3, 2017)], "id int, ano int")
+    assert sinks.replace_partitions(rows, out, "ano", [2015, 2016, 2017]).count() == 3
+    again = sinks.replace_partitions(rows.filter("ano = 2015"), out, "ano", [2015, 2016])
+    assert [tuple(r) for r in again.collect()] == [(1, 2015)]
+    assert sorted(tuple(r) for r in spark.read.schema(rows.schema).parquet(out).collect()) == [(1, 2015), (3, 2017)]
+
+
 def test_missing_column_is_named(spark, sf_small):
     census = spark.read.parquet(f"{sf_small}/school_census.parquet").drop("IN_INTERNET")
     with pytest.raises(st.MissingColumnError, match="IN_INTERNET"):
