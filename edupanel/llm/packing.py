@@ -81,7 +81,7 @@ class StringCache:
             else:
                 other.append(p)
         ids = self._words(list(set(words).difference(self._known))) | self._each(list(set(marks).difference(self._known)))
-        ids |= {p: self._known[p] for p in {*words, *marks}.intersection(self._known)}
+        ids |= {p: self._known[p] for p in {*words, *marks} if p in self._known}
         return dict(zip(plain, [ids[w] + ids[m] for w, m in zip(words, marks, strict=True)], strict=True)) | self._each(other)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:

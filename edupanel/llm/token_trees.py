@@ -43,15 +43,17 @@ class TokenTree:
         self.ends, self.sums = ends, sums
 
     @classmethod
-    def build(cls, text: str, cache: StringCache) -> TokenTree:
-        ends = leaf_ends(text)
-        width = 1 << (len(ends) - 1).bit_length()
-        leaves = [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-        counts = [len(ids) // 4 for ids in cache.encode(leaves)]
-        sums = [0] * width + counts + [0] * (width - len(counts))
-        for i in range(width - 1, 0, -1):
-            sums[i] = sums[2 * i] + sums[2 * i + 1]
-        return cls(ends, sums)
+    def build(cls, texts: list[str], cache: StringCache) -> Iterator[TokenTree]:
+        """A tree for each text; the leaves of all are encoded together."""
+        all_ends = [leaf_ends(t) for t in texts]
+        leaves = [t[a:b] for t, ends in zip(texts, all_ends, strict=True) for a, b in zip([0, *ends], ends, strict=False)]
+        encoded = cache.encode(leaves)
+        for ends in all_ends:
+            width = 1 << (len(ends) - 1).bit_length()
+            sums = [0] * width + [len(next(encoded)) // 4 for _ in ends] + [0] * (width - len(ends))
+            for i in range(width - 1, 0, -1):
+                sums[i] = sums[2 * i] + sums[2 * i + 1]
+            yield cls(ends, sums)
 
     @property
     def tokens(self) -> int:
@@ -92,7 +94,7 @@ def token_tree(text: Column | str, tokenizer_file: str) -> Column:
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = string_cache(tokenizer_file)
         for texts in batches:
-            trees = [TokenTree.build(t.as_py() or "", cache) for t in texts]
+            trees = TokenTree.build([t.as_py() or "" for t in texts], cache)
             yield pa.array([{"ends": t.ends, "sums": t.sums} for t in trees], _TREE)
 
     return build(text)

@@ -175,7 +175,7 @@ def test_token_counts_follow_edits():
     tokenizer = Tokenizer.from_file(packing.word_tokenizer_file())
     rng = random.Random(6)
     for text in ["", "word", "some plain words, again\nand again " * 90, "x" * 1500 + " y"]:
-        tree = token_trees.TokenTree.build(text, cache)
+        (tree,) = token_trees.TokenTree.build([text], cache)
         for _ in range(25):
             text, encoded = tree.edit(text, rng.randrange(len(text) + 2), rng.choice([0, 1, 30, 700]), rng.choice(["", " ", "new", "two words "]), cache)
             assert tree.tokens == len(tokenizer.encode(text, add_special_tokens=False).ids)
