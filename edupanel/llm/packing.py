@@ -12,102 +12,22 @@ that numbering and the plan's lookup touch all rows.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from edupanel.llm.staging import stage
+from edupanel.llm.token_ids import text_encoder
 from edupanel.sources.tables import read_table
 
 MAX_TOKENS = 2048
 END_ID = 0
 # Documents of one length are numbered in groups of about this many.
 GROUP_ROWS = 1_000_000
-_CACHED_STRINGS = 200_000
-# Longer strings seldom come again.
-_CACHED_CHARS = 14
-# Texts are encoded in groups of about this many characters.
-_GROUP_CHARS = 1 << 22
-_WORDS_PER_LINE = 500
-_PLAIN_WORD = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-/:-@\\[-`{-~]*)")
-
-
-class StringCache:
-    """Token ids of texts, put together from those of their space-free parts.
-
-    For tokenizers that never join characters across a space or line break;
-    the parts of ordinary text repeat, so few are encoded twice.  New plain
-    words are encoded side by side in one string where the vocabulary marks
-    the ends of words, which shows where each word's ids end.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _each(self, parts: list[str]) -> dict[str, bytes]:
-        encoded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return {p: np.array(e.ids, dtype="<u4").tobytes() for p, e in zip(parts, encoded, strict=True)}
-
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        lines = [" ".join(words[i : i + _WORDS_PER_LINE]) for i in range(0, len(words), _WORDS_PER_LINE)]
-        ids = np.array([i for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], dtype="<u4")
-        stops = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist() if len(ids) else []
-        if len(stops) != len(words):
-            return self._each(words)
-        data = ids.tobytes()
-        return {w: data[a:b] for w, a, b in zip(words, [0, *stops], stops, strict=False)}
-
-    def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
-        """Ids of new parts: a plain word with marks behind it is its lower-case
-        word and the marks, anything else is encoded as it stands."""
-        plain, words, marks, other = [], [], [], []
-        for p in parts:
-            if m := _PLAIN_WORD.fullmatch(p):
-                plain.append(p)
-                words.append(m[1].lower())
-                marks.append(m[2])
-            else:
-                other.append(p)
-        ids = self._words(list(set(words).difference(self._known))) | self._each(list(set(marks).difference(self._known)))
-        ids |= {p: self._known[p] for p in {*words, *marks} if p in self._known}
-        return dict(zip(plain, [ids[w] + ids[m] for w, m in zip(words, marks, strict=True)], strict=True)) | self._each(other)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        at = 0
-        while at < len(texts):
-            split, chars = [], 0
-            while at < len(texts) and chars < _GROUP_CHARS:
-                split.append(texts[at].replace("\n", " ").split(" "))
-                chars += len(texts[at])
-                at += 1
-            if len(self._known) > _CACHED_STRINGS:
-                self._known = {"": b""}
-            missing = set().union(*split).difference(self._known)
-            fresh = self._encode_parts(missing) if missing else {}
-            long = {p: fresh.pop(p) for p in [p for p in fresh if len(p) > _CACHED_CHARS]}
-            self._known.update(fresh)
-            known = self._known
-            for parts in split:
-                yield b"".join([known[p] if p in known else long[p] for p in parts] if long else map(known.__getitem__, parts))
-
-
-@lru_cache(maxsize=1)
-def string_cache(tokenizer_file: str) -> StringCache:
-    """One cache per Python worker, kept from task to task."""
-    return StringCache(tokenizer_file)
 
 
 def token_pieces(
@@ -124,11 +44,11 @@ def token_pieces(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, step = string_cache(tokenizer_file), 4 * max_tokens
+        encoder, step = text_encoder(tokenizer_file), 4 * max_tokens
         for batch in batches:
             rows: list[tuple] = []
             ids = []
-            for i, data in enumerate(cache.encode([t.as_py() or "" for t in batch.column(1)])):
+            for i, data in enumerate(encoder.encode([t.as_py() or "" for t in batch.column(1)])):
                 data += end
                 for piece, at in enumerate(range(0, len(data), step)):
                     part = data[at : at + step]

@@ -2,9 +2,10 @@
 
 A document is cut after white space into leaves of about ``LEAF_CHARS``
 characters.  Token counts of the leaves are summed up in a binary tree, kept
-beside the text.  An edit encodes only the leaves it touches, plus the next
-one where the edit removed the white space between them, and updates the sums
-above.  Counts are those of a whole encoding, for tokenizers that never join
+beside the text.  An edit marks only the leaves it touches, joined with a
+neighbour where it removed the white space between them; the marked leaves of
+many documents are then encoded together and the sums above them updated.
+Counts are those of a whole encoding, for tokenizers that never join
 characters across a space or line break.
 """
 
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edupanel.llm.packing import StringCache, string_cache
 from edupanel.llm.staging import stage
+from edupanel.llm.token_ids import TextEncoder, text_encoder
 
 LEAF_CHARS = 512
 _CUT = re.compile(r"[ \n]")
@@ -41,13 +42,14 @@ class TokenTree:
 
     def __init__(self, ends: list[int], sums: list[int]):
         self.ends, self.sums = ends, sums
+        self._touched: set[int] = set()
 
     @classmethod
-    def build(cls, texts: list[str], cache: StringCache) -> Iterator[TokenTree]:
+    def build(cls, texts: list[str], encoder: TextEncoder) -> Iterator[TokenTree]:
         """A tree for each text; the leaves of all are encoded together."""
         all_ends = [leaf_ends(t) for t in texts]
         leaves = [t[a:b] for t, ends in zip(texts, all_ends, strict=True) for a, b in zip([0, *ends], ends, strict=False)]
-        encoded = cache.encode(leaves)
+        encoded = encoder.encode(leaves)
         for ends in all_ends:
             width = 1 << (len(ends) - 1).bit_length()
             sums = [0] * width + [len(next(encoded)) // 4 for _ in ends] + [0] * (width - len(ends))
@@ -66,25 +68,40 @@ class TokenTree:
             self.sums[i] += change
             i //= 2
 
-    def edit(self, text: str, at: int, removed: int, inserted: str, cache: StringCache) -> tuple[str, int]:
-        """Replace ``removed`` characters at ``at``; the new text and how many
-        characters were encoded."""
+    def edit(self, text: str, at: int, removed: int, inserted: str) -> str:
+        """The text with ``removed`` characters at ``at`` replaced; the leaves
+        touched keep their old sums until ``recount``."""
         at = min(max(at, 0), len(text))
         stop = min(at + max(removed, 0), len(text))
         last = len(self.ends) - 1
         first, end = (min(bisect_right(self.ends, p), last) for p in (at, max(at, stop - 1)))
+        while first and text[self.ends[first - 1] - 1] not in " \n":
+            first -= 1
         start = self.ends[first - 1] if first else 0
         region = text[start:at] + inserted + text[stop : self.ends[end]]
         while end < last and region and region[-1] not in " \n":
             region += text[self.ends[end] : self.ends[end + 1]]
             end += 1
         change = len(inserted) - (stop - at)
-        self._set(first, len(next(cache.encode([region]))) // 4)
         for leaf in range(first + 1, end + 1):
             self._set(leaf, 0)
+        self._touched = self._touched.difference(range(first + 1, end + 1)) | {first}
         self.ends[first : end + 1] = [start + len(region)] * (end + 1 - first)
         self.ends[end + 1 :] = [e + change for e in self.ends[end + 1 :]]
-        return text[:at] + inserted + text[stop:], len(region)
+        return text[:at] + inserted + text[stop:]
+
+    @staticmethod
+    def recount(texts: list[str], trees: list[TokenTree], encoder: TextEncoder) -> list[int]:
+        """Bring the sums of edited trees up to date with their texts; how many
+        characters of each were encoded."""
+        touched = [(tree, leaf, text[tree.ends[leaf - 1] if leaf else 0 : tree.ends[leaf]]) for text, tree in zip(texts, trees, strict=True) for leaf in sorted(tree._touched)]
+        chars = dict.fromkeys(map(id, trees), 0)
+        for (tree, leaf, region), ids in zip(touched, encoder.encode([r for _, _, r in touched]), strict=True):
+            tree._set(leaf, len(ids) // 4)
+            chars[id(tree)] += len(region)
+        for tree in trees:
+            tree._touched.clear()
+        return [chars[id(tree)] for tree in trees]
 
 
 def token_tree(text: Column | str, tokenizer_file: str) -> Column:
@@ -92,9 +109,9 @@ def token_tree(text: Column | str, tokenizer_file: str) -> Column:
 
     @F.arrow_udf(_TREE_DDL)
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = string_cache(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         for texts in batches:
-            trees = TokenTree.build([t.as_py() or "" for t in texts], cache)
+            trees = TokenTree.build([t.as_py() or "" for t in texts], encoder)
             yield pa.array([{"ends": t.ends, "sums": t.sums} for t in trees], _TREE)
 
     return build(text)
@@ -114,18 +131,21 @@ def apply_edits(docs: DataFrame, tokenizer_file: str, text_col: str = "text", tr
 
     @F.arrow_udf(ddl)
     def update(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        cache = string_cache(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         for texts, trees, edits in batches:
-            out = []
-            for t, stored, changes in zip(texts, trees, edits, strict=True):
-                text, stored = t.as_py(), stored.as_py()
-                tree, encoded = TokenTree(stored["ends"], stored["sums"]), 0
-                before = tree.tokens
-                for e in (changes.as_py() or []) if text is not None else []:
+            edited, before = [], []
+            now = [TokenTree(t["ends"], t["sums"]) for t in trees.to_pylist()]
+            for text, tree, changes in zip(texts.to_pylist(), now, edits.to_pylist(), strict=True):
+                before.append(tree.tokens)
+                for e in (changes or []) if text is not None else []:
                     if e is not None:
-                        text, n = tree.edit(text, e["at"] or 0, e["removed"] or 0, e["inserted"] or "", cache)
-                        encoded += n
-                out.append({"text": text, "tree": {"ends": tree.ends, "sums": tree.sums}, "before": before, "tokens": tree.tokens, "encoded": encoded})
+                        text = tree.edit(text, e["at"] or 0, e["removed"] or 0, e["inserted"] or "")
+                edited.append(text)
+            encoded = TokenTree.recount([t or "" for t in edited], now, encoder)
+            out = [
+                {"text": text, "tree": {"ends": tree.ends, "sums": tree.sums}, "before": n, "tokens": tree.tokens, "encoded": chars}
+                for text, tree, n, chars in zip(edited, now, before, encoded, strict=True)
+            ]
             yield pa.array(out, kind)
 
     names = {"n_tokens_before": "before", "n_tokens": "tokens", "n_encoded_chars": "encoded"}

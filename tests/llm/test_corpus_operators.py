@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from edupanel.llm import components, decontamination, embeddings, packing, pages, pseudonyms, secrets, simhash, threads, token_trees, toxicity
+from edupanel.llm import components, decontamination, embeddings, packing, pages, pseudonyms, secrets, simhash, threads, token_ids, token_trees, toxicity
 
 DOCS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " \n ", "Word", "Étude Σίσυφος <|endoftext|> it's 12,5!", "x" * 5000, "a b c d e f g h " * 900]
@@ -171,17 +171,32 @@ def test_feistel_is_one_to_one(spark):
 
 
 def test_token_counts_follow_edits():
-    cache = token_trees.StringCache(packing.word_tokenizer_file())
+    encoder = token_ids.TextEncoder(packing.word_tokenizer_file())
     tokenizer = Tokenizer.from_file(packing.word_tokenizer_file())
     rng = random.Random(6)
     for text in ["", "word", "some plain words, again\nand again " * 90, "x" * 1500 + " y"]:
-        (tree,) = token_trees.TokenTree.build([text], cache)
+        (tree,) = token_trees.TokenTree.build([text], encoder)
         for _ in range(25):
-            text, encoded = tree.edit(text, rng.randrange(len(text) + 2), rng.choice([0, 1, 30, 700]), rng.choice(["", " ", "new", "two words "]), cache)
+            for _ in range(rng.randrange(1, 4)):
+                text = tree.edit(text, rng.choice([rng.randrange(len(text) + 2), len(text)]), rng.choice([0, 1, 30, 700]), rng.choice(["", " ", "new", "two words "]))
+            (encoded,) = token_trees.TokenTree.recount([text], [tree], encoder)
             assert tree.tokens == len(tokenizer.encode(text, add_special_tokens=False).ids)
             assert tree.ends[-1] == len(text) and encoded <= len(text)
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    file = packing.word_tokenizer_file()
+    encoder, tokenizer = token_ids.TextEncoder(file), Tokenizer.from_file(file)
+    rng = random.Random(4)
+    parts = ["'", "'s", "'LL", "'re", "l", "ve", "a", "Word", "12", "\u00c9t\u00e9", "\u00df", ",", "...", " ", "\n", "\t", "\r\n", "  "]
+    rare = ["\u00d7", "\u0391\u03a3", "e\u0301", "\u2019", "\u00a0", "\0", "<|endoftext|>", "<|ENDOFTEXT|>", "\u4e16\u754c"]
+    texts = [t or "" for t in ODD_TEXTS] + ["'", "a'", "a'l", "a'r", "''s"]
+    texts += ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2000)]
+    texts += ["".join(rng.choices(parts + rare, k=rng.randrange(40))) for _ in range(500)] + ["\u00d7 word, " * 9000]
+    got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_main_text_of_pages(spark):
     page = "<html><head><title>t</title></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><{0}><h1>Head {1}</h1><p>Body &amp; <b>soul</b> of page {1}, at some length.<p>More text follows here.</{0}><footer>&copy; us</footer><script>x='</p>'</script></body></html>"
     rows = [(i, page.format("article", i)) for i in range(60)] + [(60, None), (61, ""), (62, "no markup"), (63, "<p")]
