@@ -12,7 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+_FIXED_WIDTH = (T.IntegralType, T.FractionalType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 CENSUS_KEY = ("CO_ENTIDADE", "NU_ANO_CENSO")
 LOAD_TIME = "loaded_at"
 
@@ -21,12 +23,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = LOAD_TIM
     """One row per key: the row with the greatest ``order_col``.
 
     Rows tied on the key and ``order_col`` must be copies of each other (the
-    loads promise this), so which copy survives does not matter.
+    loads promise this), so which copy survives does not matter.  Columns of
+    fixed width are taken one by one: a hash aggregate that reads only those
+    a query uses.  The others come packed together.
     """
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_latest"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns])
+    fixed = [f.name for f in df.schema.fields if f.name not in keys and isinstance(f.dataType, _FIXED_WIDTH)]
+    packed = [c for c in df.columns if c not in keys and c not in fixed]
+    latest = [F.max_by(c, order_col).alias(c) for c in fixed]
+    if packed:
+        latest.append(F.max_by(F.struct(*packed), F.col(order_col)).alias("_packed"))
+    return df.groupBy(*keys).agg(*latest).select(*[F.col(f"_packed.{c}").alias(c) if c in packed else F.col(c) for c in df.columns])
 
 
 def current_census_rows(census: DataFrame) -> DataFrame:

@@ -172,7 +172,8 @@ def proficiency_gap_by_facility(spark: SparkSession, data_dir: str, flags: Seque
 
     def var(side):
         n = F.col(f"n{side}")
-        return F.when(n > 1, (F.col(f"q{side}") - F.col(f"s{side}") * F.col(f"s{side}") / n) / (n - 1))
+        spread = F.col(f"q{side}") - F.col(f"s{side}") * F.col(f"s{side}") / n
+        return F.when(n > 1, F.greatest(spread, F.lit(0.0)) / (n - 1))
 
     gap = mean("1") - mean("0")
     se = F.sqrt(var("1") / F.col("n1") + var("0") / F.col("n0"))

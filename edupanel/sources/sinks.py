@@ -89,7 +89,7 @@ def split_by_reasons(checked: DataFrame, path: str, keys: Sequence[str], reasons
     """
     status = F.when(F.size(reasons_col) == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     rows = checked.withColumn("status", status)
-    clustered(rows, ["status"]).write.mode("errorifexists").partitionBy("status").parquet(f"{path}/rows")
+    rows.write.mode("errorifexists").partitionBy("status").parquet(f"{path}/rows")
     try:
         held = checked.sparkSession.read.schema(checked.schema).parquet(f"{path}/rows/status=quarantine")
     except AnalysisException as error:
