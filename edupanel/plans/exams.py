@@ -212,7 +212,10 @@ def city_exam_extract(
 ) -> DataFrame:
     """One city's candidates of the requested years with the fourteen analysed
     columns, repeats once, NaN scores as NULL."""
-    rows = exam_rows(read_table(spark, data_dir, EXAM_CANDIDATES), years, name)
+    return _extract_columns(exam_rows(read_table(spark, data_dir, EXAM_CANDIDATES), years, name))
+
+
+def _extract_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         *[nan_to_null(c).alias(c) if c in presets.SCORE_COLUMNS else F.col(c) for c in presets.EXAM_COLUMNS]
     )
@@ -307,13 +310,24 @@ def exam_validation_reasons(exam: DataFrame) -> DataFrame:
     return exam.withColumn("reasons", reasons)
 
 
-def exam_row_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def exam_row_validation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] = presets.EXAM_YEARS,
+    name: str = presets.CITY_NAME,
+) -> DataFrame:
     """Quarantine exam rows that break the codebook, one row per broken rule;
-    clean rows are written apart and continue to the extracts."""
+    clean rows are written apart, and the city's yearly extract
+    (``<out_dir>/extract``) is built from them alone."""
     exam = exam_rows(read_table(spark, data_dir, EXAM_CANDIDATES), years=None)
     checked = exam_validation_reasons(exam)
     out = out_dir or run_dir(spark, "exam_row_validation")
-    return sinks.split_by_reasons(checked, out, ["NU_INSCRICAO", "NU_ANO"])
+    broken = sinks.split_by_reasons(checked, out, ["NU_INSCRICAO", "NU_ANO"])
+    clean = sinks.clean_rows(spark, out, checked.schema)
+    city = clean.filter(F.col("NU_ANO").isin(list(years)) & (F.col("NO_MUNICIPIO_RESIDENCIA") == name))
+    sinks.write_parquet(_extract_columns(city), f"{out}/extract", ["NU_ANO"])
+    return broken
 
 
 def municipality_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:

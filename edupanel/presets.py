@@ -15,6 +15,7 @@ CITY_NAME = "Recife"
 CENSUS_YEARS = (2014, 2015, 2016, 2017, 2018)
 CLASS_YEARS = (2015, 2016, 2017, 2018)
 ASSESSMENT_EDITIONS = (2011, 2013, 2015, 2017)
+ASSESSMENT_YEARS = (2011, 2013, 2015, 2017)
 EXAM_YEARS = (2015, 2016, 2017, 2018)
 
 # The 17 school-census facility flags, in census column order.

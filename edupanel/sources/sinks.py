@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -100,7 +100,8 @@ def split_by_reasons(checked: DataFrame, path: str, keys: Sequence[str], reasons
     return write_parquet(exploded, f"{path}/quarantine")
 
 
-def clean_rows(spark, path: str) -> DataFrame:
-    """The rows of a split that broke no rule, without the reasons column."""
-    return spark.read.parquet(f"{path}/rows/status=clean").drop("reasons")
-
+def clean_rows(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of a split that broke no rule, without the reasons column.
+    With ``schema`` (that of the checked rows) a split without rows is read too."""
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema.fields, T.StructField("status", T.StringType())]))
+    return reader.parquet(f"{path}/rows").filter(F.col("status") == "clean").drop("reasons", "status")

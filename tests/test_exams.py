@@ -69,3 +69,12 @@ def test_answers_followed_by_a_line_break_are_quarantined(spark, sf_small):
     broken = exam.selectExpr("* except (TX_RESPOSTAS_MT)", "concat(repeat('A', 45), '\\n') as TX_RESPOSTAS_MT")
     assert broken.count() == 5
     assert ex.exam_validation_reasons(broken).filter("array_contains(reasons, 'answers')").count() == 5
+
+
+def test_extract_holds_clean_rows_only(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "checked")
+    broken = ex.exam_row_validation(spark, odd_dir, out_dir=out)
+    clean = spark.read.parquet(f"{out}/rows").filter("status = 'clean'")
+    city = clean.filter("NO_MUNICIPIO_RESIDENCIA = 'Recife' and NU_ANO between 2015 and 2018")
+    assert broken.count() > 0
+    assert spark.read.parquet(f"{out}/extract").count() == city.count() > 0

@@ -135,3 +135,28 @@ def test_empty_archive_is_reported(spark, tmp_path):
     listing = spark.createDataFrame([("none.zip",)], "path string")
     out = expand_archives(listing, str(root), 1).collect()
     assert [(r.archive, r.member, r.status) for r in out] == [("none.zip", None, "empty")]
+
+
+def test_text_columns_line_breaks_and_pointed_integers_survive(spark, tmp_path):
+    # Made-up rows: line breaks inside a name, labels that look like numbers.
+    df = spark.createDataFrame([(1, "Escola\nUm", "007"), (2, "a\r\nb\rc", "010")], "id long, name string, label string")
+    D.write_delimited(df.withColumn("id", F.concat(F.col("id").cast("string"), F.lit(".0"))), str(tmp_path / "t"), "|")
+    inferred = D.read_delimited_inferred(spark, [str(tmp_path / "t")], "|", df.schema, multiline=True)
+    assert sorted(map(tuple, inferred.collect())) == sorted(map(tuple, df.collect()))
+    text = D.read_text_fields(spark, str(tmp_path / "t"), "|", multiline=True)
+    assert sorted(map(tuple, D.cast_to_schema(text, df.schema, lenient=True).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_latin1_drop_keeps_accents_and_reports_values_that_do_not_parse(spark, tmp_path, caplog):
+    from edupanel.plans.files import combine_years
+
+    folder = tmp_path / "drops" / "ds2015"
+    folder.mkdir(parents=True)
+    (folder / "ROWS.CSV").write_bytes('id;name\n1.0;"São\nJoão"\nx;São\n3;Sao\n'.encode("latin-1"))
+    root, schema = str(tmp_path / "drops"), "id long, name string"
+    latin = {"encoding": "ISO-8859-1", "multiline": True}
+    rows = combine_years(spark, root, "ds", "ROWS", lambda year: ";", schema, [2015], **latin)
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, "São\nJoão", 2015), (3, "Sao", 2015), (None, "São", 2015)]
+    assert "1 value(s) of id do not parse" in caplog.text
+    named = combine_years(spark, root, "ds", "ROWS", ";", schema, [2015], "name", "São", **latin)
+    assert [r.name for r in named.collect()] == ["São"]
