@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edupanel.session import run_dir
+from edupanel.sources.sinks import write_parquet
+
 _FIXED_WIDTH = (T.IntegralType, T.FractionalType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 CENSUS_KEY = ("CO_ENTIDADE", "NU_ANO_CENSO")
 LOAD_TIME = "loaded_at"
@@ -41,6 +44,11 @@ def current_census_rows(census: DataFrame) -> DataFrame:
     return latest_per_key(census, CENSUS_KEY, LOAD_TIME)
 
 
+def census_keys_where(census: DataFrame, condition) -> DataFrame:
+    """Schools and years with any delivered row that satisfies ``condition``."""
+    return census.filter(condition).select(*CENSUS_KEY).distinct()
+
+
 def current_census_rows_where(census: DataFrame, condition) -> DataFrame:
     """Current census rows satisfying ``condition`` (for example one city),
     without de-duplicating the whole census.
@@ -50,8 +58,12 @@ def current_census_rows_where(census: DataFrame, condition) -> DataFrame:
     whose key side comes from a scan the condition is pushed into); the
     latest version is then taken over those keys alone and the condition
     applied to it.  The result equals filtering all current rows.
+
+    The keys are written and read back, so the planner knows their size: a
+    small set is broadcast and the other school-years never reach a shuffle, a
+    large one is joined by shuffling.
     """
-    keys = census.filter(condition).select(*CENSUS_KEY).distinct()
+    keys = write_parquet(census_keys_where(census, condition), run_dir(census.sparkSession, "census_keys"))
     candidates = census.join(keys, list(CENSUS_KEY), "left_semi")
     return current_census_rows(candidates).filter(condition)
 

@@ -8,6 +8,8 @@ TABLES = (
     "class_census",
     "student_assessment",
     "exam_candidates",
+    "exam_booklets",
+    "exam_answer_keys",
     "municipalities",
     "source_files",
 )

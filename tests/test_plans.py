@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edupanel import presets
+from edupanel.operators.dedup import census_keys_where, current_census_rows_where
 from edupanel.operators.indicators import indicator_panel, with_facility_indicators
 from edupanel.plans import assessment, exams, facilities, linkage, quality
 
@@ -64,8 +65,10 @@ def test_no_python_in_the_plan(spark, sf_small, job):
 
 def test_city_filters_reach_the_scans(spark, sf_small):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    plan = _plan(facilities.indicator_panel_nonnull_total(spark, sf_small))
+    census = spark.read.parquet(f"{sf_small}/school_census.parquet")
+    plan = _plan(census_keys_where(census, "CO_MUNICIPIO = 2611606"))
     assert "EqualTo(CO_MUNICIPIO,2611606)" in plan
+    assert "ReadSchema: struct<CO_ENTIDADE:bigint,NU_ANO_CENSO:int,CO_MUNICIPIO:int>" in plan
     plan = _plan(exams.mean_by_year_band(spark, sf_small))
     assert "EqualTo(NO_MUNICIPIO_RESIDENCIA,Recife)" in plan
     plan = _plan(assessment.grade_frequency(spark, sf_small))
@@ -93,3 +96,16 @@ def test_city_rows_are_selected_before_deduplication(spark, sf_small):
 def test_distinct_school_sketch_is_not_mixed_with_a_distinct_aggregate(spark, sf_small):
     plan = _plan(exams.approx_distinct_schools(spark, sf_small))
     assert "Expand" not in plan and "count(distinct" not in plan
+
+
+def test_city_report_never_shuffles_the_census(spark, sf_small):
+    """With a threshold the census is far above, the city's keys are still broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        census = spark.read.parquet(f"{sf_small}/school_census.parquet")
+        rows = current_census_rows_where(census, "CO_MUNICIPIO = 2611606")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
