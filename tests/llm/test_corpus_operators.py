@@ -243,3 +243,17 @@ def test_pipeline_keeps_clean_documents(spark, sf_tiny):
         kept = step(spark, docs, sf_tiny)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         docs = kept
+
+
+def test_pipeline_judges_rows_not_ids(spark, sf_tiny):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    passage = spark.read.parquet(os.path.join(sf_tiny, "benchmark.parquet")).where("length(text) > 100").first()["text"]
+    rng = random.Random(8)
+    clean = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(4)]
+    rows = [(None, clean[0]), (None, clean[0]), (None, clean[1]), (5, clean[2]), (5, clean[2]), (5, clean[3]), (4, clean[3]), (None, passage), (5, passage + " end")]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.where(~F.col("text").startswith(passage)), sf_tiny)
+    named = [(None, clean[0]), (None, clean[1]), (5, clean[2]), (4, clean[3])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(named, key=str)
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, sf_tiny)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:7], key=str)
