@@ -5,7 +5,7 @@ key (``access``) and a long hexadecimal string (``hex``).  They also label
 credentials from which formats are inferred: strings of one kind form a
 prefix tree, and states whose continuations do not differ significantly are
 merged into a probabilistic automaton (the ALERGIA algorithm).  Every other
-unbroken string of credential length is then scored; it is reported as
+unbroken string as long as a learnt credential is then scored; it is reported as
 ``format`` when an automaton of credentials explains it better than the
 automaton of ordinary long strings does and about as well as its own kind.
 """
@@ -15,8 +15,9 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +32,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE = 6
-# Unbroken strings that can hold an access key, a long hexadecimal string or
-# a credential of an unlisted kind.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Unbroken strings that can hold an access key or a long hexadecimal string.
+LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 SAMPLE_DOCS = 20_000
 SAMPLE_STRINGS = 1_000
@@ -49,15 +49,22 @@ def base_spans(text: str) -> list[tuple[str, int, int, int]]:
     found = []
     if ":" in text or "=" in text:
         found += [("assign", m.start(), m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= MIN_VALUE]
-    for run in CANDIDATE.finditer(text):
+    for run in LONG.finditer(text):
         for kind, pattern in (("access", ACCESS), ("hex", HEX)):
             found += [(kind, m.start(), m.end(), m.start()) for m in pattern.finditer(text, run.start(), run.end())]
     return found
 
 
-def _free_candidates(text: str, spans: Sequence[tuple[str, int, int, int]]) -> Iterator[re.Match[str]]:
-    for run in CANDIDATE.finditer(text):
-        if not any(start < run.end() and run.start() < end for _, start, end, _ in spans):
+@cache
+def _candidate(shortest: int) -> re.Pattern[str]:
+    """Strings that can be a credential by themselves; ``=`` only pads their end,
+    so that a value is apart from the name before it."""
+    return re.compile(rf"[A-Za-z0-9+/_-]{{{max(1, shortest - 2)},}}(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?")
+
+
+def _free_candidates(text: str, spans: Sequence[tuple[str, int, int, int]], shortest: int) -> Iterator[re.Match[str]]:
+    for run in _candidate(shortest).finditer(text):
+        if run.end() - run.start() >= shortest and not any(start < run.end() and run.start() < end for _, start, end, _ in spans):
             yield run
 
 
@@ -140,22 +147,23 @@ class FormatAutomaton:
 
 @dataclass(frozen=True)
 class SecretFinder:
-    """Base patterns plus learnt formats: (automaton, most bits of its own kind)."""
+    """Base patterns plus learnt formats: (automaton, most bits and least length of its own kind)."""
 
-    formats: tuple[tuple[FormatAutomaton, float], ...] = ()
+    formats: tuple[tuple[FormatAutomaton, float, int], ...] = ()
     ordinary: FormatAutomaton | None = None
 
     def spans(self, text: str | None) -> list[tuple[str, int, int, int]]:
         """All spans by start, then by kind in the order of ``KINDS``, learnt ones last."""
         found = base_spans(text or "")
         if self.formats and text:
-            extra = [(LEARNT, m.start(), m.end(), m.start()) for m in _free_candidates(text, found) if self._is_credential(m.group())]
+            shortest = min(least for _, _, least in self.formats)
+            extra = [(LEARNT, m.start(), m.end(), m.start()) for m in _free_candidates(text, found, shortest) if self._is_credential(m.group())]
             found += extra
         return sorted(found, key=lambda s: (s[1], (*KINDS, LEARNT).index(s[0]), s[2]))
 
     def _is_credential(self, s: str) -> bool:
-        usual = self.ordinary.bits(s) - MARGIN_BITS
-        return any((bits := automaton.bits(s)) <= most and bits < usual for automaton, most in self.formats)
+        own = [bits for automaton, most, least in self.formats if len(s) >= least and (bits := automaton.bits(s)) <= most]
+        return bool(own) and min(own) < self.ordinary.bits(s) - MARGIN_BITS
 
     def column(self, text: Column | str) -> Column:
         """Array of ``kind``, ``start``, ``end`` (exclusive) and ``value_start``;
@@ -199,27 +207,31 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     share = min(1.0, sample_docs / max(1, docs.count()))
     part = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
 
-    @F.arrow_udf("array<struct<kind:string,value:string>>")
-    def labelled(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts:
-            text = t.as_py() or ""
-            spans = base_spans(text)
-            rows.append([{"kind": k, "value": text[v:e]} for k, _, e, v in spans] + [{"kind": "", "value": m.group()} for m in _free_candidates(text, spans)])
-        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
-
-    strings = stage(part.select(F.inline(labelled(text_col))).distinct(), "secret-strings")
-    samples: dict[str, list[str]] = defaultdict(list)
-    for kind in ("", *KINDS):
-        for row in strings.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_strings).collect():
-            samples[kind].append(row["value"])
+    def sampled(strings_of: Callable[[str], Iterable[tuple[str, str]]]) -> dict[str, list[str]]:
+        @F.arrow_udf("array<struct<kind:string,value:string>>")
+        def found(texts: pa.Array) -> pa.Array:
+            rows = [[{"kind": k, "value": v} for k, v in strings_of(t.as_py() or "")] for t in texts]
+            return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
+
+        strings = stage(part.select(F.inline(found(text_col))).distinct(), "secret-strings")
+        samples: dict[str, list[str]] = defaultdict(list)
+        for kind in ("", *KINDS):
+            for row in strings.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_strings).collect():
+                samples[kind].append(row["value"])
+        return samples
+
+    labelled = sampled(lambda text: ((k, text[v:e]) for k, _, e, v in base_spans(text)))
     formats = []
     for kind in KINDS:
-        if len(samples[kind]) >= MIN_STRINGS:
-            automaton = FormatAutomaton(samples[kind])
-            own = sorted(automaton.bits(s) for s in samples[kind])
-            formats.append((automaton, own[int(0.95 * (len(own) - 1))]))
-    return SecretFinder(tuple(formats), FormatAutomaton(samples[""]))
+        if len(labelled[kind]) >= MIN_STRINGS:
+            automaton = FormatAutomaton(labelled[kind])
+            own = sorted(automaton.bits(s) for s in labelled[kind])
+            formats.append((automaton, own[int(0.95 * (len(own) - 1))], min(map(len, labelled[kind]))))
+    if not formats:
+        return SecretFinder()
+    shortest = min(least for _, _, least in formats)
+    others = sampled(lambda text: (("", m.group()) for m in _free_candidates(text, base_spans(text), shortest)))
+    return SecretFinder(tuple(formats), FormatAutomaton(others[""]))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

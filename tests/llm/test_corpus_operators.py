@@ -151,6 +151,19 @@ def test_secret_spans_and_learnt_formats(spark):
     assert clean[60] == "é bare [secret] here" and clean[61] is None and 'token = "[secret]" more' in clean[0]
 
 
+def test_short_and_named_credentials_are_scored(spark):
+    # Credentials made up for the test.
+    rng = random.Random(5)
+    secret = lambda n: "zk_" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=n))
+    plain = " ".join("".join(rng.choices("abcdefghij", k=9)) for _ in range(20))
+    for n in (9, 24):
+        bare = secret(n)
+        texts = [f'{plain} token = "{secret(n)}"' for _ in range(60)] + [f"use {bare} here", f"url?key={bare}&x=1", f"SOME_ACCESS_ID={bare}", "plain wordsonly and 123456789"]
+        docs = documents(spark, texts)
+        clean = [r[0] for r in docs.orderBy("doc_id").select(secrets.learn_formats(docs).redacted("text")).collect()]
+        assert clean[60:] == ["use [secret] here", "url?key=[secret]&x=1", "SOME_ACCESS_ID=[secret]", texts[-1]]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Numbers made up for the test.
     texts = ["4539 1488 0343 6467 and 4539148803436467", "4539148803436468", "+1 (212) 555-0100 10.0.0.1 999.1.1.1", "1990-02-28 28/02/1990 1990-02-30", None, "", "a.b@example.com"]
