@@ -12,6 +12,7 @@ automaton of ordinary long strings does and about as well as its own kind.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import defaultdict
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,6 @@ MIN_VALUE = 6
 # Unbroken strings that can hold an access key or a long hexadecimal string.
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
-SAMPLE_DOCS = 20_000
 SAMPLE_STRINGS = 1_000
 MIN_STRINGS = 10
 # Bits per character by which a credential format must beat ordinary text.
@@ -197,30 +198,41 @@ class SecretFinder:
         return without_secrets(text)
 
 
-def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = SAMPLE_DOCS, sample_strings: int = SAMPLE_STRINGS) -> SecretFinder:
-    """Infer credential formats from the base spans of about ``sample_docs``
-    documents, with at most ``sample_strings`` different strings of a kind.
+def _sampled(docs: DataFrame, text_col: str, strings_of: Callable[[str], Iterable[tuple[str, str]]], kinds: Sequence[str], most: int) -> dict[str, list[str]]:
+    """Per kind, the ``most`` different strings with the smallest hashes in all documents.
+
+    Each task keeps only its own smallest, which hold all that can be among
+    the smallest of the table.
+    """
+
+    def rank(value: str) -> int:
+        return xxhash.xxh64_intdigest(value) >> 1
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, set[str]] = defaultdict(set)
+        for batch in batches:
+            for t in batch.column(0):
+                for kind, value in strings_of(t.as_py() or ""):
+                    found[kind].add(value)
+            for kind, values in found.items():
+                if len(values) > most:
+                    found[kind] = set(heapq.nsmallest(most, values, key=rank))
+        rows = [(kind, value, rank(value)) for kind, values in found.items() for value in values]
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], names=["kind", "value", "rank"])
+
+    strings = stage(docs.select(text_col).mapInArrow(work, "kind string, value string, rank long").distinct(), "secret-strings")
+    return {kind: [r["value"] for r in strings.where(F.col("kind") == kind).orderBy("rank", "value").limit(most).collect()] for kind in kinds}
+
+
+def learn_formats(docs: DataFrame, text_col: str = "text", sample_strings: int = SAMPLE_STRINGS) -> SecretFinder:
+    """Infer credential formats from the base spans of all documents, with at
+    most ``sample_strings`` different strings of a kind.
 
     A kind with fewer than ``MIN_STRINGS`` strings gives no automaton; without
     any the finder keeps to the base patterns.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    part = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-
-    def sampled(strings_of: Callable[[str], Iterable[tuple[str, str]]]) -> dict[str, list[str]]:
-        @F.arrow_udf("array<struct<kind:string,value:string>>")
-        def found(texts: pa.Array) -> pa.Array:
-            rows = [[{"kind": k, "value": v} for k, v in strings_of(t.as_py() or "")] for t in texts]
-            return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
-
-        strings = stage(part.select(F.inline(found(text_col))).distinct(), "secret-strings")
-        samples: dict[str, list[str]] = defaultdict(list)
-        for kind in ("", *KINDS):
-            for row in strings.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_strings).collect():
-                samples[kind].append(row["value"])
-        return samples
-
-    labelled = sampled(lambda text: ((k, text[v:e]) for k, _, e, v in base_spans(text)))
+    labelled = _sampled(docs, text_col, lambda text: ((k, text[v:e]) for k, _, e, v in base_spans(text)), KINDS, sample_strings)
     formats = []
     for kind in KINDS:
         if len(labelled[kind]) >= MIN_STRINGS:
@@ -230,7 +242,7 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if not formats:
         return SecretFinder()
     shortest = min(least for _, _, least in formats)
-    others = sampled(lambda text: (("", m.group()) for m in _free_candidates(text, base_spans(text), shortest)))
+    others = _sampled(docs, text_col, lambda text: (("", m.group()) for m in _free_candidates(text, base_spans(text), shortest)), [""], sample_strings)
     return SecretFinder(tuple(formats), FormatAutomaton(others[""]))
 
 

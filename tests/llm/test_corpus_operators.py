@@ -164,6 +164,18 @@ def test_short_and_named_credentials_are_scored(spark):
         assert clean[60:] == ["use [secret] here", "url?key=[secret]&x=1", "SOME_ACCESS_ID=[secret]", texts[-1]]
 
 
+def test_rare_credentials_are_learnt_from_a_large_table(spark):
+    # Credentials made up for the test.
+    rng = random.Random(6)
+    secret = lambda: "zk_" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=24))
+    plain = [" ".join("".join(rng.choices("abcdefghij", k=30)) for _ in range(20))]
+    rare = documents(spark, [f'token = "{secret()}"' for _ in range(12)] + plain)
+    many = rare.unionByName(spark.range(100, 100_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text")))
+    finder = secrets.learn_formats(many)
+    assert sum(finder.spans(f"bare {secret()} here") != [] for _ in range(100)) > 50
+    assert finder.spans(f"bare {plain[0]}") == []
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Numbers made up for the test.
     texts = ["4539 1488 0343 6467 and 4539148803436467", "4539148803436468", "+1 (212) 555-0100 10.0.0.1 999.1.1.1", "1990-02-28 28/02/1990 1990-02-30", None, "", "a.b@example.com"]
