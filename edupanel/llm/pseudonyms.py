@@ -2,8 +2,8 @@
 
 Numbers and dates that pass validation run through a Feistel network over
 their own domain: card numbers keep their length, grouping and a right check
-digit, telephone numbers their punctuation, network addresses four octets and
-dates their notation.  The permutation is one to one, so equal values stay
+digit, telephone and social security numbers their punctuation, network
+addresses four octets and dates their notation.  The permutation is one to one, so equal values stay
 linked across documents, different values stay apart, and nobody without the
 key can undo it.  The name part of a mail address, which has no fixed domain,
 becomes a keyed digest.
@@ -21,11 +21,26 @@ from pyspark.sql import functions as F
 from edupanel.sources.tables import read_table
 
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-PHONE = r"(?<![A-Za-z0-9+])(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?![A-Za-z0-9])"
+# Country codes of telephone numbers, and a digit with what may stand before it.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
+_NEXT = r"(?:[ .()/-]{0,2}\d)"
+_PHONES = (
+    r"(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}",
+    # International: numbers of fixed length first, so that a number that follows is left out.
+    rf"(?:\+|00(?=[1-9]\d{{0,2}}[ (-]))(?:1{_NEXT}{{10}}|3[34]{_NEXT}{{9}}|44(?: ?\(0\))?{_NEXT}{{10}}|{_COUNTRY}(?: ?\(0\))?{_NEXT}{{6,11}})",
+    # National: ten digits in three groups, or groups after a leading zero.
+    r"(?:1[ .-])?(?:\([2-9]\d{2}\) ?\d{3}[ .]\d{4}|[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})",
+    r"0[1-9](?:[ .-]\d{2}){4}",
+    r"0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4}",
+)
+PHONE = rf"(?<![A-Za-z0-9+])(?:{_PHONES[0]}(?![A-Za-z0-9])|(?<!\d[./-])(?:{'|'.join(_PHONES[1:])})(?![A-Za-z0-9]|[./-]\d))"
+# What stays of a telephone number: its country code and a zero or one dialled before it.
+_DIALLED = rf"^(?:[^(]*(?=\(\d{{3}}\) ?\d{{3}}[ .-]\d{{4}}$)|(?:\+|00){_COUNTRY}(?: ?\(0\))?|1[ .-]|0)"
+SOCIAL = r"(?<![A-Za-z0-9]|\d-)(?!000|666)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![A-Za-z0-9]|-\d)"
 ADDRESS = r"(?<![A-Za-z0-9.])\d{1,3}(?:\.\d{1,3}){3}(?![A-Za-z0-9]|\.\d)"
-DATE = r"(?<![A-Za-z0-9/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![A-Za-z0-9]|[/-]\d)"
+DATE = r"(?<![A-Za-z0-9/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?=T\d{2}|(?![A-Za-z0-9]|[/-]\d))"
 CARD = r"(?<![A-Za-z0-9])\d(?:[ -]?\d){12,18}(?![A-Za-z0-9])"
-ANY = "|".join((MAIL, PHONE, ADDRESS, DATE, CARD))
+ANY = "|".join((MAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD))
 
 ROUNDS = 8
 # Dates are permuted within the 400 years from 1800 on: 189 * 773 days.
@@ -98,8 +113,8 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
-    """The ten digits from the area code on are permuted; a country code stays."""
-    code = F.regexp_extract(text, r"^[^(]*", 0)
+    """The digits from the area code on are permuted; a country code stays."""
+    code = F.regexp_extract(text, _DIALLED, 0)
     number = F.substr(text, F.length(code) + 1, F.length(text))
     return F.concat(code, _let(_permuted_digits(_digits(number), key), lambda d: _refilled(number, d)))
 
@@ -115,8 +130,9 @@ def _address(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str) -> Column:
-    written = F.when(text.contains("/"), "dd/MM/yyyy").otherwise("yyyy-MM-dd")
-    day = F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "dd/MM/yyyy"))
+    """A date with slashes is read day first, and month first where that is no date."""
+    day_first = F.try_to_date(text, "dd/MM/yyyy")
+    day = F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), day_first, F.try_to_date(text, "MM/dd/yyyy"))
 
     def renew(d: Column) -> Column:
         n, (size_a, size_b) = F.datediff(d, F.lit(FIRST_DAY).cast("date")), _DAY_PARTS
@@ -125,8 +141,13 @@ def _date(text: Column, key: str) -> Column:
         return F.when(d.between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")), F.date_format(moved, "yyyy-MM-dd"))
 
     iso = _let(day, renew)
-    slashed = _let(iso, lambda t: F.concat_ws("/", F.substr(t, F.lit(9), F.lit(2)), F.substr(t, F.lit(6), F.lit(2)), F.substr(t, F.lit(1), F.lit(4))))
-    return F.when(iso.isNotNull(), F.when(written == "dd/MM/yyyy", slashed).otherwise(iso))
+
+    def written(t: Column) -> Column:
+        year, month, day_of_month = (F.substr(t, F.lit(at), F.lit(n)) for at, n in ((1, 4), (6, 2), (9, 2)))
+        slashed = F.when(day_first.isNotNull(), F.concat_ws("/", day_of_month, month, year)).otherwise(F.concat_ws("/", month, day_of_month, year))
+        return F.when(t.isNotNull(), F.when(text.contains("/"), slashed).otherwise(t))
+
+    return _let(iso, written)
 
 
 def _mail(text: Column, key: str) -> Column:
@@ -137,9 +158,10 @@ def pseudonym(text: Column, key: str) -> Column:
     """Pseudonym of one matched string; null where it fails validation."""
     return (
         F.when(text.contains("@"), _mail(text, key))
-        .when(text.contains("("), _phone(text, key))
-        .when(text.contains("."), _address(text, key))
+        .when(text.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _address(text, key))
         .when(text.rlike(r"^(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})$"), _date(text, key))
+        .when(text.rlike(r"^\d{3}-\d{2}-\d{4}$"), _let(_permuted_digits(_digits(text), key), lambda d: _refilled(text, d)))
+        .when(text.rlike(f"^(?:{PHONE})$"), _phone(text, key))
         .otherwise(_card(text, key))
     )
 

@@ -190,6 +190,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert rows[4]["text"] is None and rows[5]["text"] == "" and "a.b@" not in rows[6]["text"]
 
 
+def test_pseudonyms_of_other_notations(spark):
+    # Numbers made up for the test.
+    found = ["555-123-4567", "555.123.4567", "+1 555 123 4567", "(555) 123-4567", "+44 20 7946 0958", "020 7946 0958", "+33 6 12 34 56 78", "06.12.34.56.78", "123-45-6789", "12/31/1990", "1990-12-31T10:00", "1990-12-31"]
+    kept = ["000-12-3456", "13/31/1990", "1990-02-30T10:00", "1 234 567", "pages 100-200", "3.14159", "2020-2021"]
+    rows = pseudonyms.pseudonymize(documents(spark, [f"a {t} 12/27" for t in found + kept]), "key").orderBy("doc_id").collect()
+    new = [r["text"][2:-6] for r in rows]
+    assert [r["n_replaced"] for r in rows] == [1] * len(found) + [0] * len(kept) and new[len(found) :] == kept
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(found, new, strict=False))
+    digits = [re.sub(r"\D", "", t) for t in new]
+    assert digits[0] == digits[1] == digits[2][1:] == digits[3] and digits[4][2:] == digits[5][1:] and digits[6][2:] == digits[7][1:]
+    assert new[10] == new[11] + "T10:00" and new[9] == f"{new[11][5:7]}/{new[11][8:]}/{new[11][:4]}"
+
+
 def test_feistel_is_one_to_one(spark):
     pair = pseudonyms.feistel(F.floor(F.col("id") / 13), F.col("id") % 13, F.lit(7), F.lit(13), "key")
     assert spark.range(91).select(pair.alias("p")).distinct().count() == 91
