@@ -39,8 +39,12 @@ _DIALLED = rf"^(?:[^(]*(?=\(\d{{3}}\) ?\d{{3}}[ .-]\d{{4}}$)|(?:\+|00){_COUNTRY}
 SOCIAL = r"(?<![A-Za-z0-9]|\d-)(?!000|666)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![A-Za-z0-9]|-\d)"
 ADDRESS = r"(?<![A-Za-z0-9.])\d{1,3}(?:\.\d{1,3}){3}(?![A-Za-z0-9]|\.\d)"
 DATE = r"(?<![A-Za-z0-9/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?=T\d{2}|(?![A-Za-z0-9]|[/-]\d))"
-CARD = r"(?<![A-Za-z0-9])\d(?:[ -]?\d){12,18}(?![A-Za-z0-9])"
-ANY = "|".join((MAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD))
+# Unbroken numbers and the usual groups come first, so that a number beside
+# the card number is left out; other groupings follow.
+_CARDS = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5})(?![A-Za-z0-9])"
+CARD = rf"(?<![A-Za-z0-9])(?:{_CARDS}|(?!(?:\d{{1,12}}[ -]){{1,6}}{_CARDS})\d(?:[ -]?\d){{12,18}}(?![A-Za-z0-9]))"
+# The look at the first character spares letters the attempts at every number.
+ANY = rf"{MAIL}|(?=[0-9+(])(?:{'|'.join((PHONE, ADDRESS, DATE, SOCIAL, CARD))})"
 
 ROUNDS = 8
 # Dates are permuted within the 400 years from 1800 on: 189 * 773 days.
@@ -104,6 +108,13 @@ def _luhn_sum(digits: Column, first_weight: int) -> Column:
 
 
 def _card(text: Column, key: str) -> Column:
+    """A card number; the last group stays where the digits before it are a valid one by themselves."""
+    card = F.regexp_extract(text, r"^(.*)[ -]\d+$", 1)
+    rest = F.substr(text, F.length(card) + 1, F.length(text))
+    return F.coalesce(F.when(F.length(_digits(card)) >= 13, F.concat(_whole_card(card, key), rest)), _whole_card(text, key))
+
+
+def _whole_card(text: Column, key: str) -> Column:
     def renew(digits: Column) -> Column:
         payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
         checked = _let(_permuted_digits(payload, key), lambda p: F.concat(p, F.pmod(-_luhn_sum(p, 2), F.lit(10)).cast("string")))

@@ -203,6 +203,18 @@ def test_pseudonyms_of_other_notations(spark):
     assert new[10] == new[11] + "T10:00" and new[9] == f"{new[11][5:7]}/{new[11][8:]}/{new[11][:4]}"
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Numbers made up for the test.
+    plain, spaced = "4539148803436467", "4539 1488 0343 6467"
+    texts = [plain, f"{plain} 12/27", f"{spaced} 123", f"{spaced} 12/27", f"100 {spaced}", f"12 {plain} 123", "453914 8803436467 12/27", "3782 822463 10005 1234"]
+    new = [r["text"] for r in pseudonyms.pseudonymize(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    card = new[0]
+    grouped = " ".join(card[i : i + 4] for i in range(0, 16, 4))
+    assert card != plain
+    assert new[1:7] == [f"{card} 12/27", f"{grouped} 123", f"{grouped} 12/27", f"100 {grouped}", f"12 {card} 123", f"{card[:6]} {card[6:]} 12/27"]
+    assert re.fullmatch(r"\d{4} \d{6} \d{5} 1234", new[7]) and new[7] != texts[7]
+
+
 def test_feistel_is_one_to_one(spark):
     pair = pseudonyms.feistel(F.floor(F.col("id") / 13), F.col("id") % 13, F.lit(7), F.lit(13), "key")
     assert spark.range(91).select(pair.alias("p")).distinct().count() == 91
