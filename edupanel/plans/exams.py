@@ -49,23 +49,23 @@ def exam_cohort_extract(spark: SparkSession, data_dir: str, name: str = presets.
 
 
 def mean_by_year_band(spark: SparkSession, data_dir: str, name: str = presets.CITY_NAME) -> DataFrame:
-    """Mean composite score per exam year and age band of one city."""
-    return city_cohort(spark, data_dir, name).groupBy("NU_ANO", "jovem").agg(F.avg("nota_media").alias("x"))
+    """Mean composite score per exam year and age band of one city, in that order."""
+    return city_cohort(spark, data_dir, name).groupBy("NU_ANO", "jovem").agg(F.avg("nota_media").alias("x")).orderBy("NU_ANO", "jovem")
 
 
 def mean_by_sex_race(spark: SparkSession, data_dir: str, name: str = presets.CITY_NAME) -> DataFrame:
-    """Mean composite score per sex and race of one city, ages 15-59, labelled."""
-    return _mean_by_sex_race(city_cohort(spark, data_dir, name))
+    """Mean composite score per sex and race of one city, ages 15-59, labelled and in label order."""
+    return _mean_by_sex_race(city_cohort(spark, data_dir, name)).orderBy("sexo", "raca")
 
 
 def youth_sex_race_means(spark: SparkSession, data_dir: str, name: str = presets.CITY_NAME) -> DataFrame:
     """Mean composite score per sex and race of one city's young candidates (15-29)."""
-    return _mean_by_sex_race(city_cohort(spark, data_dir, name, age_max=presets.YOUTH_MAX_AGE))
+    return _mean_by_sex_race(city_cohort(spark, data_dir, name, age_max=presets.YOUTH_MAX_AGE)).orderBy("sexo", "raca")
 
 
 def subject_means_by_band(spark: SparkSession, data_dir: str, name: str = presets.CITY_NAME) -> DataFrame:
     """Mean of each subject score per age band of one city, years pooled."""
-    return subject_means(city_cohort(spark, data_dir, name), ["jovem"]).select("area", "jovem", "x")
+    return subject_means(city_cohort(spark, data_dir, name), ["jovem"]).select("area", "jovem", "x").orderBy("area", "jovem")
 
 
 def score_chart_series(spark: SparkSession, data_dir: str, name: str = presets.CITY_NAME) -> DataFrame:

@@ -53,11 +53,11 @@ def facility_indicator_report(
     report facilities, any index facility, and exactly five of them.
 
     Writes one table per indicator (``indicador=<name>/``) and returns the
-    written panel.
+    written panel in order of indicator and year.
     """
     panel = indicator_panel(city_facilities(spark, data_dir, municipality), presets.REPORT_INDICATORS, "NU_ANO_CENSO")
     out = out_dir or run_dir(spark, "facility_indicator_report")
-    return sinks.write_csv_per_key(panel, out, "indicador")
+    return sinks.write_csv_per_key(panel, out, "indicador").orderBy("indicador", "ano")
 
 
 def indicator_by_year(

@@ -104,12 +104,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     root = shared_root(spark)
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for code that uses the Python file API."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

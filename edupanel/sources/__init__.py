@@ -1 +1 @@
-"""Readers and writers: Parquet tables, delimited drops, manifests, archives, sinks."""
+"""Readers and writers: Parquet tables, delimited drops, manifests, sinks."""

@@ -141,10 +141,16 @@ def read_text_fields(
     return _reader(spark, sep, encoding, multiline).csv(path)
 
 
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Read back what ``write_delimited`` wrote, with its column types and the
+    line breaks inside its values."""
+    return _reader(spark, sep, multiline=True).schema(schema).csv(path)
+
+
 def read_yearly_text(spark: SparkSession, files: Mapping[int, tuple[str, str]]) -> DataFrame:
     """Stack yearly files, each read as text with its own delimiter:
-    ``files`` maps year -> (path, delimiter)."""
-    frames = [read_text_fields(spark, path, sep) for _, (path, sep) in sorted(files.items())]
+    ``files`` maps year -> (path, delimiter).  Values may hold line breaks."""
+    frames = [read_text_fields(spark, path, sep, multiline=True) for _, (path, sep) in sorted(files.items())]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
@@ -164,5 +170,5 @@ def read_indexed_extract(spark: SparkSession, path: str, schema: T.StructType, s
     """Reload an extract whose first, unnamed column is a row number, with
     declared types; the row number is dropped and NaN becomes NULL."""
     text = T.StructType([T.StructField(name, T.StringType()) for name in ["_row", *schema.names]])
-    df = _reader(spark, sep).option("enforceSchema", True).schema(text).csv(path)
+    df = _reader(spark, sep, multiline=True).option("enforceSchema", True).schema(text).csv(path)
     return nan_as_null(cast_to_schema(df, schema, lenient=True))

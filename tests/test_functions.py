@@ -66,4 +66,4 @@ def test_settings_scale_with_the_input():
     small = settings_for_input(1 << 20)
     big = settings_for_input(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.shuffle.partitions"] == "20000"

@@ -1,4 +1,4 @@
-from edupanel.session import local_path, run_dir, shared_root
+from edupanel.session import run_dir, shared_root
 
 
 def test_run_folders_are_new_and_under_the_shared_root(spark):
@@ -6,9 +6,3 @@ def test_run_folders_are_new_and_under_the_shared_root(spark):
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b
     assert a.startswith(root + "/job/") and b.startswith(root + "/job/")
-
-
-def test_local_path_drops_the_file_scheme():
-    assert local_path("file:/tmp/x") == "/tmp/x"
-    assert local_path("file:///tmp/x") == "/tmp/x"
-    assert local_path("/tmp/x") == "/tmp/x"

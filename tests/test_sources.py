@@ -1,11 +1,9 @@
 import os
-import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from edupanel.sources import delimited as D
-from edupanel.sources.archives import expand_archives
 from edupanel.sources.manifest import layout_report, year_file_manifest, years_without_files
 
 # Made-up rows with awkward text: edge spaces, quotes, the delimiter, accents,
@@ -87,27 +85,6 @@ def test_layout_report(spark, tmp_path):
     assert not rows[2016].matches and rows[2016].missing_columns == ["note"]
 
 
-def test_archives_expand_next_to_themselves(spark, tmp_path):
-    root = tmp_path / "drops"
-    (root / "a" / "2015").mkdir(parents=True)
-    with zipfile.ZipFile(root / "a" / "2015" / "good.zip", "w") as zf:
-        zf.writestr("ESCOLAS.CSV", "x|y\n1|2\n")
-        zf.writestr("../escape.txt", "no")
-    (root / "a" / "2015" / "bad.zip").write_bytes(b"not a zip")
-    listing = spark.createDataFrame(
-        [("a/2015/good.zip",), ("a/2015/bad.zip",), ("a/2015/gone.zip",), ("a/2015/ESCOLAS.CSV",)], "path string"
-    )
-    out = {(r.archive, r.member): r for r in expand_archives(listing, str(root), 2).collect()}
-    assert out[("a/2015/good.zip", "ESCOLAS.CSV")].status == "extracted"
-    assert out[("a/2015/good.zip", "ESCOLAS.CSV")].bytes == 8
-    assert (root / "a" / "2015" / "ESCOLAS.CSV").read_text() == "x|y\n1|2\n"
-    assert out[("a/2015/good.zip", "../escape.txt")].status == "unsafe path"
-    assert not (root / "a" / "escape.txt").exists()
-    assert out[("a/2015/bad.zip", None)].status.startswith("corrupt")
-    assert out[("a/2015/gone.zip", None)].status == "missing"
-    assert not any(k[0].endswith(".CSV") for k in out)
-
-
 def test_combine_years_from_a_drop_tree(spark, tmp_path):
     from edupanel.plans.files import MissingDropColumnError, combine_years
 
@@ -127,16 +104,6 @@ def test_combine_years_from_a_drop_tree(spark, tmp_path):
         combine_years(spark, str(root), "ds/", "ROWS", "|", "id long, note string", [2015], "CODE", 7)
 
 
-def test_empty_archive_is_reported(spark, tmp_path):
-    root = tmp_path / "drops"
-    root.mkdir()
-    with zipfile.ZipFile(root / "none.zip", "w"):
-        pass
-    listing = spark.createDataFrame([("none.zip",)], "path string")
-    out = expand_archives(listing, str(root), 1).collect()
-    assert [(r.archive, r.member, r.status) for r in out] == [("none.zip", None, "empty")]
-
-
 def test_text_columns_line_breaks_and_pointed_integers_survive(spark, tmp_path):
     # Made-up rows: line breaks inside a name, labels that look like numbers.
     df = spark.createDataFrame([(1, "Escola\nUm", "007"), (2, "a\r\nb\rc", "010")], "id long, name string, label string")
@@ -160,3 +127,23 @@ def test_latin1_drop_keeps_accents_and_reports_values_that_do_not_parse(spark, t
     assert "1 value(s) of id do not parse" in caplog.text
     named = combine_years(spark, root, "ds", "ROWS", ";", schema, [2015], "name", "São", **latin)
     assert [r.name for r in named.collect()] == ["São"]
+
+
+def test_line_breaks_survive_yearly_text_and_numbered_extracts(spark, sf_tiny, tmp_path):
+    """Text with line breaks put into the given rows comes back unchanged."""
+    from edupanel import presets
+    from edupanel.plans import files
+
+    exam = spark.read.parquet(f"{sf_tiny}/exam_candidates.parquet").filter("NU_ANO = 2016").limit(40)
+    exam = exam.select(*[c for c in exam.columns if c not in ("NO_MUNICIPIO_RESIDENCIA", "TX_RESPOSTAS_CN", "loaded_at")],
+                       F.lit("Recife").alias("NO_MUNICIPIO_RESIDENCIA"), F.lit("AB\nC\r\nD").alias("TX_RESPOSTAS_CN")).cache()
+    D.write_delimited(exam, str(tmp_path / "2016"), ";")
+    got = files.city_exam_from_yearly_text(spark, {2016: str(tmp_path / "2016")})
+    assert [r.TX_RESPOSTAS_CN for r in got.collect()] == ["AB\nC\r\nD"] * exam.count()
+
+    census = spark.read.parquet(f"{sf_tiny}/school_census.parquet").filter(F.col("CO_MUNICIPIO") == presets.CITY_CODE)
+    named = census.withColumn("NO_ENTIDADE", F.concat(F.lit("Escola\n"), F.col("CO_ENTIDADE").cast("string")))
+    named.write.parquet(str(tmp_path / "data" / "school_census.parquet"))
+    back = files.sink_csv_indexed(spark, str(tmp_path / "data")).collect()
+    assert sorted(r.row_index for r in back) == list(range(named.count()))
+    assert all(r.NO_ENTIDADE == f"Escola\n{r.CO_ENTIDADE}" for r in back)
