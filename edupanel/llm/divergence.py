@@ -30,7 +30,7 @@ _LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 # ASCII letters in lower case, every other ASCII character a space, the rest as it is.
 _PLAIN = bytes(b if b >= 128 else (b | 32 if b in _LETTERS else 32) for b in range(256))
 # A task hands its counts on when it holds this many.
-_HELD_TERMS = 300_000
+_HELD_COUNTS = 1_000_000
 _BLOCK = 1 << 20
 
 
@@ -46,37 +46,53 @@ def count_terms(text: bytes) -> Counter[bytes]:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its ``uses`` and the ``docs`` it is in,
-    from distinct texts with the number of copies each source has."""
+    """``lang``, ``term``, the number of ``docs`` it is in, its ``lang_uses``, and
+    ``sources`` with the ``uses`` of each, from distinct texts with the number of
+    copies each source has.
+
+    The counts of a task leave it as one row per term, so a term meets its
+    other counts in one shuffle, and its sources need none of their own.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple, tuple[Counter, Counter]] = {}
+        # Per language and term: documents, then uses by source.
+        held: dict[tuple[str, bytes], list] = {}
 
         def rows() -> pa.RecordBatch:
-            out = [(lang, source, t, n, docs[t]) for (lang, source), (uses, docs) in held.items() for t, n in uses.items()]
+            langs, terms = zip(*held, strict=True) if held else ((), ())
+            sources = [[{"source": s, "uses": n} for s, n in h[1].items()] for h in held.values()]
+            kind = pa.list_(pa.struct([("source", pa.string()), ("uses", pa.int64())]))
+            columns = [pa.array(langs, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), pa.array([h[0] for h in held.values()], pa.int64()), pa.array(sources, kind)]
             held.clear()
-            lang, source, term, uses, docs_ = zip(*out, strict=True) if out else ([],) * 5
-            columns = [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()), pa.array(uses, pa.int64()), pa.array(docs_, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "uses", "docs"])
+            return pa.RecordBatch.from_arrays(columns, names=["lang", "term", "docs", "sources"])
 
+        size = 0
         for batch in batches:
             for lang, text, sources in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "sources")), strict=True):
-                counts = count_terms(text)
-                for s in sources:
-                    uses, docs = held.setdefault((lang, s["source"]), (Counter(), Counter()))
-                    if s["copies"] == 1:
-                        uses.update(counts)
-                        docs.update(counts.keys())
-                    else:
-                        for term, n in counts.items():
-                            uses[term] += n * s["copies"]
-                            docs[term] += s["copies"]
-            if sum(len(uses) for uses, _ in held.values()) > _HELD_TERMS:
-                yield rows()
+                copies = sum(s["copies"] for s in sources)
+                for term, n in count_terms(text).items():
+                    entry = held.get((lang, term))
+                    if entry is None:
+                        entry = held[lang, term] = [0, {}]
+                    entry[0] += copies
+                    uses = entry[1]
+                    size -= len(uses)
+                    for s in sources:
+                        uses[s["source"]] = uses.get(s["source"], 0) + n * s["copies"]
+                    size += len(uses)
+                if size > _HELD_COUNTS:
+                    yield rows()
+                    size = 0
         yield rows()
 
-    found = docs.mapInArrow(work, "lang string, source string, term string, uses long, docs long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+    found = docs.mapInArrow(work, "lang string, term string, docs long, sources array<struct<source:string,uses:long>>").repartition("lang", "term")
+    # Documents are counted with the first source of each row.
+    each = found.select("lang", "term", "docs", F.posexplode("sources").alias("at", "s")).groupBy("lang", "term", "s.source").agg(
+        F.sum("s.uses").alias("uses"), F.sum(F.when(F.col("at") == 0, F.col("docs")).otherwise(0)).alias("docs")
+    )
+    return each.groupBy("lang", "term").agg(
+        F.sum("docs").alias("docs"), F.sum("uses").alias("lang_uses"), F.collect_list(F.struct("source", "uses")).alias("sources")
+    )
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
@@ -112,9 +128,8 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: i
     empty table no rows.  Repeated rows count each.  Other columns are ignored.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stage(term_counts(distinct_texts(docs)), "source-terms")
-    terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("lang_uses")).where(F.col("docs") >= min_documents)
-    known = stage(counts.join(terms.drop("docs"), ["lang", "term"]).select("lang", "source", "term", "uses", "lang_uses"), "source-kept-terms")
+    terms = stage(term_counts(distinct_texts(docs)).where(F.col("docs") >= min_documents), "source-terms")
+    known = terms.select("lang", "term", "lang_uses", F.inline("sources"))
 
     # One row per source and language from here to the pairs.
     sums = known.groupBy("lang", "source").agg(F.sum("uses").alias("total"), F.count("*").alias("own_terms"))
