@@ -62,13 +62,10 @@ def _in_bitmap(token: Column, bitmap: Column, bits: int) -> Column:
     return F.getbit(cell, F.pmod(token, F.lit(64)).cast("int")) == 1
 
 
-def _windows(items: DataFrame, window: int) -> DataFrame:
-    """One row per candidate prefix: a window, a pair in it and its position.
-    One-word items have no pair; their word stands in."""
-    starts = items.where("n > 0").select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.col("n") - window, F.lit(0)))).alias("start"))
-    spans = starts.withColumn("length", F.least("n", F.lit(window)))
-    inside = spans.select("*", F.explode(F.expr("sequence(start, start + greatest(length - 2, 0))")).alias("at"))
-    return inside.withColumn("token", F.when(F.col("length") == 1, _single("words", "at")).otherwise(_pair("words", "at")))
+def _window_starts(window: int) -> Column:
+    """First words of the windows that hold the pair at ``at``."""
+    length = F.least("n", F.lit(window))
+    return F.sequence(F.greatest(F.col("at") - F.greatest(length - 2, F.lit(0)), F.lit(0)), F.least(F.col("at"), F.col("n") - length))
 
 
 def find_passages(
@@ -92,9 +89,15 @@ def find_passages(
     nothing, and an empty benchmark leaves every document clean.  Other
     columns are ignored.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), F.filter(_pieces(F.col(item_text_col)), lambda w: w != "").alias("words"))
-    candidates = stage(_windows(items.withColumn("n", F.size("words")), window_words), "benchmark-windows")
-    any_single = F.lit(candidates.where("length = 1").limit(1).count() > 0)
+    items = benchmark.select(
+        F.col(item_col).alias("item"), F.xxhash64(item_text_col).alias("item_hash"), F.filter(_pieces(F.col(item_text_col)), lambda w: w != "").alias("words")
+    ).dropDuplicates(["item", "item_hash"]).withColumn("n", F.size("words"))
+    # One row per pair of an item: its place and hash.  Words are looked up again where they are needed.
+    places = items.select("*", F.posexplode("words").alias("at", "word"))
+    token = F.when(F.col("n") == 1, _single("words", "at")).otherwise(_pair("words", "at"))
+    candidates = places.where((F.col("at") < F.col("n") - 1) | (F.col("n") == 1)).select("item", "item_hash", "n", "at", token.alias("token"))
+    candidates = stage(candidates, "benchmark-pairs")
+    any_single = F.lit(candidates.where("n = 1").limit(1).count() > 0)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), _pieces(F.col(text_col)).alias("words"))
     placed = texts.select("doc", "text_hash", "words", F.posexplode("words").alias("at", "word"))
@@ -109,18 +112,23 @@ def find_passages(
 
     uses = candidates.select("token").distinct().join(counts, "token", "left").select("token", F.coalesce("uses", F.lit(0)).alias("uses"))
     order = F.min(F.struct("uses", "token", "at")).alias("prefix")
-    prefixes = candidates.join(uses, "token").groupBy("item", "words", "n", "length", "start").agg(order)
-    anchors = prefixes.groupBy("item", "words", "length", F.col("prefix.token").alias("token"), F.col("prefix.at").alias("p")).agg(
+    windows = candidates.join(uses, "token").select("*", F.explode(_window_starts(window_words)).alias("start"))
+    prefixes = windows.groupBy("item", "item_hash", "n", "start").agg(order)
+    length = F.least("n", F.lit(window_words))
+    anchors = prefixes.groupBy("item", "item_hash", length.alias("length"), F.col("prefix.token").alias("token"), F.col("prefix.at").alias("at")).agg(
         F.min("start").alias("lo"), (F.max("start") + F.col("length")).alias("hi")
     )
-    around = anchors.select(
-        "item", "token", "length",
-        F.expr("reverse(slice(words, lo + 1, p - lo))").alias("item_before"),
-        F.expr("slice(words, p + 1, hi - p)").alias("item_after"),
+    reach = window_words - 1
+    before = F.expr(f"reverse(slice(words, greatest(at - {reach}, 0) + 1, least(at, {reach})))")
+    nearby = places.select("item", "item_hash", "at", before.alias("before"), F.expr(f"slice(words, at + 1, {window_words})").alias("after"))
+    same_place = F.col("a.item").eqNullSafe(F.col("w.item")) & (F.col("a.item_hash") == F.col("w.item_hash")) & (F.col("a.at") == F.col("w.at"))
+    around = anchors.alias("a").join(nearby.alias("w"), same_place).select(
+        "a.item", "token", "length",
+        F.expr("slice(before, 1, a.at - lo)").alias("item_before"),
+        F.expr("slice(after, 1, hi - a.at)").alias("item_after"),
     )
     around = stage(around, "benchmark-anchors")
 
-    reach = window_words - 1
     first_word = F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0)
     n_words = F.size("words") - first_word - F.when((F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)
     hit = matching(_bitmap(around.select("token").distinct(), filter_bits))
