@@ -6,9 +6,10 @@ machine has a weight per term and a small vector per term whose products
 weigh pairs, so an insult next to a group mention can count for more than
 the two apart.
 
-Training reads at most ``max_labelled`` labelled rows; the terms that tell
-their two classes apart best become the model's vocabulary.  Scoring reads
-every text whole.
+Training reads at most ``max_labelled`` labelled rows.  The model's vocabulary
+are the terms that tell their two classes apart by themselves, and the words
+that do so only together with another: among the texts that hold one word, the
+presence of the other tells the class.  Scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -33,15 +34,27 @@ PREFIX_CHARS = (4, 5, 6, 7, 8)
 VOCABULARY = 2000
 # A term enters the vocabulary from this chi-squared on (p below 1e-6).
 MIN_CHI_SQUARED = 24.0
+# The same for a word beside another one, of which there are millions of pairs.
+MIN_PAIR_CHI_SQUARED = 45.0
+# Words whose pairs are counted, the most frequent first, and the fewest texts they must be in.
+PAIR_WORDS = 4096
+MIN_PAIR_TEXTS = 30
 MAX_LABELLED = 20_000
 _WORDS = re.compile(r"[^\W_]+")
 # Words whose terms a Python worker keeps at hand.
 _CACHED_WORDS = 100_000
 
 
+def _hash(term: str) -> int:
+    return zlib.crc32(term.encode()) & ((1 << HASH_BITS) - 1)
+
+
+def _word_hash(word: str) -> int:
+    return _hash(f"{word} ")
+
+
 def _term_hashes(word: str) -> list[int]:
-    terms = {f"{word} ", *(word[:n] for n in PREFIX_CHARS if len(word) >= n)}
-    return [zlib.crc32(t.encode()) & ((1 << HASH_BITS) - 1) for t in terms]
+    return [_word_hash(word), *{_hash(word[:n]) for n in PREFIX_CHARS if len(word) >= n}]
 
 
 def term_finder(vocabulary: dict[int, int] | None = None) -> Callable[[str | None], np.ndarray]:
@@ -121,6 +134,73 @@ def _separating_terms(labelled: DataFrame, size: int) -> list[int]:
     return [r["term"] for r in best.collect()]
 
 
+def _word_hashes(text: str | None) -> set[int]:
+    """Hashes of the whole words of a text."""
+    return {_word_hash(w) for w in set(_WORDS.findall((text or "").lower()))}
+
+
+def _separating_pairs(labelled: DataFrame, size: int) -> list[int]:
+    """Hashes of the words that tell the classes apart beside another word and
+    better than by themselves, both words of each pair.
+
+    The sample is bounded, so its presence bits (one per row and word) fit in
+    memory; tasks share out the pairs.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << HASH_BITS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                seen[list(_word_hashes(text.as_py()))] += 1
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["term", "texts"])
+
+    texts = labelled.select("text").mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    common = texts.where(F.col("texts") >= MIN_PAIR_TEXTS).orderBy(F.desc("texts"), "term").limit(PAIR_WORDS)
+    words = np.array([r["term"] for r in common.collect()], dtype=np.int64)
+    if len(words) < 2:
+        return []
+    at = {int(w): i for i, w in enumerate(words)}
+
+    @F.arrow_udf("binary")
+    def presence(batch: pa.Array) -> pa.Array:
+        out = []
+        for text in batch:
+            row = np.zeros(len(at), dtype=bool)
+            row[[at[h] for h in _word_hashes(text.as_py()) if h in at]] = True
+            out.append(np.packbits(row).tobytes())
+        return pa.array(out, pa.binary())
+
+    rows = labelled.select(presence("text").alias("bits"), "toxic").toArrow()
+    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
+    toxic = rows["toxic"].to_numpy().astype(bool)
+    block = 256
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch.column(0).to_pylist():
+                both, bad = (np.zeros((min(block, len(words) - start), len(words)), np.float32) for _ in range(2))
+                own = np.zeros((2, len(words)))
+                for lo in range(0, len(bits), 2048):
+                    x = np.unpackbits(bits[lo : lo + 2048], axis=1, count=len(words)).astype(np.float32)
+                    y = toxic[lo : lo + 2048]
+                    both += x[:, start : start + block].T @ x
+                    bad += x[y, start : start + block].T @ x[y]
+                    own += [x.sum(0), x[y].sum(0)]
+                # Among the texts with the row's word: does the column's word tell the class?
+                n, t = own[:, start : start + block, None]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    beside = n * (bad * n - both * t) ** 2 / (t * (n - t) * both * (n - both))
+                    alone = len(bits) * (own[1] * len(bits) - own[0] * toxic.sum()) ** 2 / (toxic.sum() * (~toxic).sum() * own[0] * (len(bits) - own[0]))
+                a, b = np.nonzero(np.nan_to_num(beside, posinf=0) >= np.maximum(MIN_PAIR_CHI_SQUARED, 2 * np.nan_to_num(alone, posinf=0)))
+                yield pa.RecordBatch.from_arrays([pa.array(words[start + a]), pa.array(words[b]), pa.array(beside[a, b].astype(float))], names=["a", "b", "chi"])
+
+    starts = labelled.sparkSession.range(0, len(words), block, -(-len(words) // block))
+    pairs = starts.mapInArrow(compare, "a long, b long, chi double")
+    terms = pairs.select(F.explode(F.array("a", "b")).alias("term"), "chi").groupBy("term").agg(F.max("chi").alias("chi"))
+    return [r["term"] for r in terms.orderBy(F.desc("chi"), "term").limit(size).collect()]
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -142,7 +222,7 @@ def fit(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     labelled = stage(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "toxicity-labelled")
 
-    terms = _separating_terms(labelled, vocabulary_size)
+    terms = list(dict.fromkeys(_separating_terms(labelled, vocabulary_size) + _separating_pairs(labelled, vocabulary_size)))
     if not terms:
         toxic, n = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
         return ToxicityModel(float(np.log((toxic + 0.5) / (n - toxic + 0.5 + (n == 0)))), np.zeros(0, int), np.zeros(0), np.zeros((0, 1)))
