@@ -18,8 +18,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edupanel.llm.staging import free_name
 from edupanel.sources.tables import read_table
 
+KEY_SETTING = "spark.edupanel.pseudonym.key"
+
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # Country codes of telephone numbers, and a digit with what may stand before it.
 _COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
@@ -185,16 +188,22 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     each other, so repeated rows get equal results.  All other columns stay.
     """
     kept = [c for c in docs.columns if c != "n_replaced"]
-    matched = docs.select(*kept, F.regexp_extract_all(text_col, F.lit(f"(?:{ANY})"), F.lit(0)).alias("_found"))
-    renamed = matched.withColumn("_new", F.transform("_found", lambda m: pseudonym(m, key)))
+    found, new = free_name(docs, "found"), free_name(docs, "new")
+    matched = docs.select(*kept, F.regexp_extract_all(text_col, F.lit(f"(?:{ANY})"), F.lit(0)).alias(found))
+    renamed = matched.withColumn(new, F.transform(found, lambda m: pseudonym(m, key)))
     parts = F.split(F.col(text_col), ANY, -1)
-    filled = F.zip_with("_found", "_new", lambda old, new: F.coalesce(new, old))
+    filled = F.zip_with(found, new, lambda old, name: F.coalesce(name, old))
     whole = F.array_join(F.zip_with(parts, filled, lambda part, name: F.concat(part, F.coalesce(name, F.lit("")))), "")
-    text = F.when(F.size("_found") > 0, whole).otherwise(F.col(text_col))
-    count = F.coalesce(F.size(F.filter("_new", lambda m: m.isNotNull())), F.lit(0)).cast("long")
+    text = F.when(F.size(found) > 0, whole).otherwise(F.col(text_col))
+    count = F.coalesce(F.size(F.filter(new, lambda m: m.isNotNull())), F.lit(0)).cast("long")
     return renamed.select(*(text.alias(c) if c == text_col else F.col(c) for c in kept), F.when(F.col(text_col).isNull(), 0).otherwise(count).alias("n_replaced"))
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
-    """All documents with pseudonyms; pass a secret ``key`` of your own."""
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms.  The secret ``key`` comes from the setting
+    ``spark.edupanel.pseudonym.key`` unless given; without one the job fails,
+    since anyone could undo pseudonyms made with a known key."""
+    key = key or spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"set {KEY_SETTING} to a secret key")
     return pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)

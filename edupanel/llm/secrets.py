@@ -38,6 +38,8 @@ MIN_VALUE = 6
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 SAMPLE_STRINGS = 1_000
+# Longer strings, such as embedded files, are no examples of a format.
+LONGEST_STRING = 2000
 MIN_STRINGS = 10
 # Bits per character by which a credential format must beat ordinary text.
 MARGIN_BITS = 0.5
@@ -213,7 +215,8 @@ def _sampled(docs: DataFrame, text_col: str, strings_of: Callable[[str], Iterabl
         for batch in batches:
             for t in batch.column(0):
                 for kind, value in strings_of(t.as_py() or ""):
-                    found[kind].add(value)
+                    if len(value) <= LONGEST_STRING:
+                        found[kind].add(value)
             for kind, values in found.items():
                 if len(values) > most:
                     found[kind] = set(heapq.nsmallest(most, values, key=rank))
@@ -227,7 +230,8 @@ def _sampled(docs: DataFrame, text_col: str, strings_of: Callable[[str], Iterabl
 
 def learn_formats(docs: DataFrame, text_col: str = "text", sample_strings: int = SAMPLE_STRINGS) -> SecretFinder:
     """Infer credential formats from the base spans of all documents, with at
-    most ``sample_strings`` different strings of a kind.
+    most ``sample_strings`` different strings of a kind, each of ``LONGEST_STRING``
+    characters at most.
 
     A kind with fewer than ``MIN_STRINGS`` strings gives no automaton; without
     any the finder keeps to the base patterns.

@@ -1,4 +1,5 @@
-"""Results that later steps read more than once, written to the shared folder."""
+"""Results that later steps read more than once, written to the shared folder,
+and names for columns that must not clash with given ones."""
 
 from __future__ import annotations
 
@@ -16,3 +17,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -51,11 +51,15 @@ class TokenTree:
         leaves = [t[a:b] for t, ends in zip(texts, all_ends, strict=True) for a, b in zip([0, *ends], ends, strict=False)]
         encoded = encoder.encode(leaves)
         for ends in all_ends:
-            width = 1 << (len(ends) - 1).bit_length()
-            sums = [0] * width + [len(next(encoded)) // 4 for _ in ends] + [0] * (width - len(ends))
-            for i in range(width - 1, 0, -1):
-                sums[i] = sums[2 * i] + sums[2 * i + 1]
-            yield cls(ends, sums)
+            yield cls(ends, cls._heap([len(next(encoded)) // 4 for _ in ends]))
+
+    @staticmethod
+    def _heap(counts: list[int]) -> list[int]:
+        width = 1 << (len(counts) - 1).bit_length()
+        sums = [0] * width + counts + [0] * (width - len(counts))
+        for i in range(width - 1, 0, -1):
+            sums[i] = sums[2 * i] + sums[2 * i + 1]
+        return sums
 
     @property
     def tokens(self) -> int:
@@ -90,10 +94,30 @@ class TokenTree:
         self.ends[end + 1 :] = [e + change for e in self.ends[end + 1 :]]
         return text[:at] + inserted + text[stop:]
 
+    def _split_long_leaves(self, text: str) -> None:
+        """Cut edited leaves that outgrew twice their size, so that later edits
+        there encode little again, and drop empty ones."""
+        starts = [0, *self.ends[:-1]]
+        if all(self.ends[leaf] - starts[leaf] <= 2 * LEAF_CHARS for leaf in self._touched):
+            return
+        ends, counts, touched, half = [], [], set(), len(self.sums) // 2
+        for leaf, (start, end) in enumerate(zip(starts, self.ends, strict=True)):
+            if leaf in self._touched:
+                cuts = [start + e for e in leaf_ends(text[start:end])]
+                touched.update(range(len(ends), len(ends) + len(cuts)))
+                ends += cuts
+                counts += [0] * len(cuts)
+            elif end > start:
+                ends.append(end)
+                counts.append(self.sums[half + leaf])
+        self.ends, self.sums, self._touched = ends, self._heap(counts), touched
+
     @staticmethod
     def recount(texts: list[str], trees: list[TokenTree], encoder: TextEncoder) -> list[int]:
         """Bring the sums of edited trees up to date with their texts; how many
         characters of each were encoded."""
+        for text, tree in zip(texts, trees, strict=True):
+            tree._split_long_leaves(text)
         touched = [(tree, leaf, text[tree.ends[leaf - 1] if leaf else 0 : tree.ends[leaf]]) for text, tree in zip(texts, trees, strict=True) for leaf in sorted(tree._touched)]
         chars = dict.fromkeys(map(id, trees), 0)
         for (tree, leaf, region), ids in zip(touched, encoder.encode([r for _, _, r in touched]), strict=True):
