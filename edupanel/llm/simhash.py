@@ -10,6 +10,9 @@ segment starts a chain in which every first ``l`` segments differ in at most
 ``l * t / m`` bits together.  With ``m = 2 t + 1`` the budget of the first two
 segments is below one bit, so they must be equal and serve as the join key;
 the longer prefixes of the chain are checked before the full distance.
+
+A bucket that many fingerprints share is cut further by the same principle:
+of ``t + 1`` parts of the bits still free, one must be equal.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupanel.llm.components import connected_components
@@ -29,9 +32,11 @@ from edupanel.sources.tables import read_table
 BITS = 64
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-# Buckets with more fingerprints than this are linked through shared
-# neighbours instead of pair by pair.
+# Buckets with more fingerprints than this are cut further before their pairs
+# are compared.  Four cuts leave 8 free bits at a distance of 2, so no bucket
+# can then hold more.
 DENSE_BUCKET = 256
+_CUTS = 4
 _BLOCK = 1 << 16
 
 
@@ -81,49 +86,61 @@ def _chains(max_bits: int) -> list[list[tuple[int, int]]]:
     return chains
 
 
-def _signed(mask: int) -> Column:
-    return F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long")
+def _cut(mask: int, parts: int) -> list[int]:
+    """``mask`` widened by each of ``parts`` runs of the bits it leaves free."""
+    free = [i for i in range(BITS) if not mask >> i & 1]
+    edges = [len(free) * i // parts for i in range(parts + 1)]
+    return [mask | sum(1 << i for i in free[low:high]) for low, high in zip(edges, edges[1:], strict=False)]
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS, dense_bucket: int = DENSE_BUCKET) -> DataFrame:
-    """Links ``a``, ``b`` that join all fingerprints within ``max_bits`` bits.
-
-    ``prints`` holds distinct fingerprints.  Every link returned is within
-    the distance, and any two fingerprints within it are connected by links.
-    In a bucket of over ``dense_bucket`` fingerprints and for a distance of
-    2, pairs are not compared: two fingerprints differ in at most 2 bits just
-    if flipping at most one bit in each gives a common value, so each is
-    linked to the smallest fingerprint that shares such a value with it.
-    """
-    if max_bits == 0:
-        return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    chains = _chains(max_bits)
-    heads = F.array(*(F.struct(F.lit(i).alias("start"), F.col("fingerprint").bitwiseAND(_signed(c[1][0])).alias("head")) for i, c in enumerate(chains)))
-    keyed = prints.select("fingerprint", F.inline(heads))
-    sizes = keyed.groupBy("start", "head").agg(F.count("*").alias("n")).where("n > 1")
-    keyed = stage(keyed.join(sizes, ["start", "head"]), "simhash-buckets")
-    split = F.col("n") > dense_bucket if max_bits == 2 else F.lit(False)
-
-    pairs = keyed.where(~split)
-    left, right = pairs.alias("l"), pairs.alias("r")
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _near_pairs(buckets: DataFrame, chains: list[list[tuple[int, int]]]) -> DataFrame:
+    """Pairs of one bucket that keep within the budget of every chain prefix."""
+    left, right = buckets.alias("l"), buckets.alias("r")
     differ = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     near = F.lit(False)
     for start, chain in enumerate(chains):
         held = F.col("l.start") == start
         for mask, most in chain[2:]:
-            held = held & (F.bit_count(differ.bitwiseAND(_signed(mask))) <= most)
+            held = held & (F.bit_count(differ.bitwiseAND(F.lit(_signed(mask)))) <= most)
         near = near | held
-    same = (F.col("l.start") == F.col("r.start")) & (F.col("l.head") == F.col("r.head"))
+    same = (F.col("l.start") == F.col("r.start")) & (F.col("l.mask") == F.col("r.mask")) & (F.col("l.head") == F.col("r.head"))
     found = left.join(right, same & (F.col("l.fingerprint") < F.col("r.fingerprint")) & near)
-    links = found.select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
-    if max_bits != 2:
-        return links
-
-    flips = F.array(F.lit(0).cast("long"), *(_signed(1 << i) for i in range(BITS)))
-    dense = keyed.where(split).select("fingerprint").distinct()
-    shared = dense.select("fingerprint", F.explode(F.transform(flips, lambda f: F.col("fingerprint").bitwiseXOR(f))).alias("value"))
-    lowest = shared.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return links.unionByName(shared.join(lowest, "value").select(F.col("fingerprint").alias("a"), "b"))
+    return found.select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, dense_bucket: int = DENSE_BUCKET) -> DataFrame:
+    """Every pair ``a``, ``b`` of fingerprints within ``max_bits`` bits.
+
+    ``prints`` holds distinct fingerprints; a pair may come more than once.
+    A fingerprint has at most 2080 others within 2 bits, so the links grow
+    with the fingerprints even where very many are alike.
+    """
+    if max_bits == 0:
+        return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
+    spark, chains = prints.sparkSession, _chains(max_bits)
+    masks = {chain[1][0] for chain in chains}
+    first = F.array(*(F.struct(F.lit(i).alias("start"), F.lit(_signed(c[1][0])).cast("long").alias("mask")) for i, c in enumerate(chains)))
+    keyed = prints.select("fingerprint", F.inline(first))
+    links = None
+    for cuts in range(_CUTS + 1):
+        keyed = keyed.withColumn("head", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        sizes = keyed.groupBy("start", "mask", "head").agg(F.count("*").alias("n")).where("n > 1")
+        keyed = stage(keyed.join(sizes, ["start", "mask", "head"]), "simhash-buckets")
+        large = F.col("n") > dense_bucket if cuts < _CUTS else F.lit(False)
+        pairs = _near_pairs(keyed.where(~large), chains)
+        links = pairs if links is None else links.unionByName(pairs)
+        keyed = keyed.where(large)
+        if cuts == _CUTS or keyed.isEmpty():
+            break
+        finer = [(mask, part) for mask in masks for part in _cut(mask, max_bits + 1)]
+        masks = {part for _, part in finer}
+        table = spark.createDataFrame([(_signed(mask), _signed(part)) for mask, part in finer], "mask long, part long")
+        keyed = keyed.join(F.broadcast(table), "mask").select("fingerprint", "start", F.col("part").alias("mask"))
+    return links
 
 
 def near_duplicate_groups(
