@@ -3,11 +3,36 @@ and names for columns that must not clash with given ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from edupanel.session import run_dir
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """The paths of all tables that ``stage`` writes inside the block, in order."""
+    paths: list[str] = []
+    token = _written.set(paths)
+    try:
+        yield paths
+    finally:
+        _written.reset(token)
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``stage`` wrote, once nothing reads them any more."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
@@ -16,6 +41,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
