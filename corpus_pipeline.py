@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on every document its predecessor kept and returns the
-documents with all their columns; the last returns the packed pieces.  Every
-row is judged by itself, so missing and repeated ids do no harm.  Empty tables
-pass through, and null or empty texts count as documents without words.
+documents with all their columns; the last returns the packed pieces with their
+token ids, ready for training.  Every row is judged by itself, so missing and
+repeated ids do no harm.  Empty tables pass through, and null or empty texts
+count as documents without words.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in training sequences."""
-    return packing.pack(docs, packing.word_tokenizer_file())
+    """The pieces of all documents: their token ids and places in training sequences."""
+    return packing.pack(docs, packing.word_tokenizer_file(), keep_ids=True)
 
 
 STAGES = [

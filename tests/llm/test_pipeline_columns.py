@@ -1,6 +1,9 @@
 import os
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from edupanel.llm import packing
 from edupanel.session import shared_root
 
 
@@ -29,3 +32,14 @@ def test_whole_run_keeps_only_its_result(spark, sf_tiny):
         assert offset == end.get(sequence, 0)
         end[sequence] = offset + length
     assert rows and max(end.values()) <= 2048
+
+
+def test_packed_pieces_hold_the_tokens_of_their_documents(spark, sf_tiny):
+    # Made-up documents; the long one is cut into pieces.
+    texts = {1: "a short text", 2: "lorem ipsum, dolor. " * 900, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, sf_tiny).orderBy("doc_id", "piece").collect()
+    tokenizer = Tokenizer.from_file(packing.word_tokenizer_file())
+    for i, text in texts.items():
+        assert [t for r in rows if r["doc_id"] == i for t in r["ids"]] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    assert all(len(r["ids"]) == r["length"] for r in rows)
