@@ -26,6 +26,8 @@ from edupanel.sources.tables import read_table
 
 MAX_TOKENS = 2048
 END_ID = 0
+# Texts whose ids a task holds at a time.
+TEXTS_AT_ONCE = 500
 # Documents of one length are numbered in groups of about this many.
 GROUP_ROWS = 1_000_000
 
@@ -45,7 +47,7 @@ def token_pieces(
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, step = text_encoder(tokenizer_file), 4 * max_tokens
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows: list[tuple] = []
             ids = []
             for i, data in enumerate(encoder.encode([t.as_py() or "" for t in batch.column(1)])):

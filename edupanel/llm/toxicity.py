@@ -181,19 +181,24 @@ def _separating_pairs(labelled: DataFrame, size: int) -> list[int]:
             for start in batch.column(0).to_pylist():
                 both, bad = (np.zeros((min(block, len(words) - start), len(words)), np.float32) for _ in range(2))
                 own = np.zeros((2, len(words)))
-                for lo in range(0, len(bits), 2048):
-                    x = np.unpackbits(bits[lo : lo + 2048], axis=1, count=len(words)).astype(np.float32)
-                    y = toxic[lo : lo + 2048]
+                for lo in range(0, len(bits), 256):
+                    x = np.unpackbits(bits[lo : lo + 256], axis=1, count=len(words)).astype(np.float32)
+                    y = toxic[lo : lo + 256]
                     both += x[:, start : start + block].T @ x
                     bad += x[y, start : start + block].T @ x[y]
                     own += [x.sum(0), x[y].sum(0)]
-                # Among the texts with the row's word: does the column's word tell the class?
-                n, t = own[:, start : start + block, None]
                 with np.errstate(divide="ignore", invalid="ignore"):
-                    beside = n * (bad * n - both * t) ** 2 / (t * (n - t) * both * (n - both))
                     alone = len(bits) * (own[1] * len(bits) - own[0] * toxic.sum()) ** 2 / (toxic.sum() * (~toxic).sum() * own[0] * (len(bits) - own[0]))
-                a, b = np.nonzero(np.nan_to_num(beside, posinf=0) >= np.maximum(MIN_PAIR_CHI_SQUARED, 2 * np.nan_to_num(alone, posinf=0)))
-                yield pa.RecordBatch.from_arrays([pa.array(words[start + a]), pa.array(words[b]), pa.array(beside[a, b].astype(float))], names=["a", "b", "chi"])
+                least = np.maximum(MIN_PAIR_CHI_SQUARED, 2 * np.nan_to_num(alone, posinf=0))
+                # A few rows at a time, since each step of the formula makes another table of doubles.
+                for lo in range(0, len(both), 16):
+                    # Among the texts with the row's word: does the column's word tell the class?
+                    n, t = own[:, start + lo : start + min(lo + 16, len(both)), None]
+                    n_both, n_bad = both[lo : lo + 16], bad[lo : lo + 16]
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        beside = n * (n_bad * n - n_both * t) ** 2 / (t * (n - t) * n_both * (n - n_both))
+                    a, b = np.nonzero(np.nan_to_num(beside, posinf=0) >= least)
+                    yield pa.RecordBatch.from_arrays([pa.array(words[start + lo + a]), pa.array(words[b]), pa.array(beside[a, b].astype(float))], names=["a", "b", "chi"])
 
     starts = labelled.sparkSession.range(0, len(words), block, -(-len(words) // block))
     pairs = starts.mapInArrow(compare, "a long, b long, chi double")
