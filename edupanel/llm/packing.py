@@ -147,8 +147,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = MAX_TOKENS, group_rows:
     shares = 1 + counts // group_rows
     first_group = np.concatenate([[0], np.cumsum(shares)[:-1]])
     columns = pieces.columns
-    others = [c for c in columns if c != "ids"]
-    spread = F.pmod(F.xxhash64(*others), F.get(F.lit(shares.tolist()), F.col("length").cast("int")))
+    spread = F.pmod(F.xxhash64(*columns), F.get(F.lit(shares.tolist()), F.col("length").cast("int")))
     grouped = pieces.withColumn("_group", F.get(F.lit(first_group.tolist()), F.col("length").cast("int")) + spread)
 
     sizes = np.zeros(int(shares.sum()), dtype=np.int64)
@@ -156,7 +155,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = MAX_TOKENS, group_rows:
         sizes[row["_group"]] = row["count"]
     before = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     table = _lookup(plan_bins(counts, capacity), before[first_group])
-    numbered = grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*others)))
+    numbered = grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*columns)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,9 +173,17 @@ def assign_sequences(pieces: DataFrame, capacity: int = MAX_TOKENS, group_rows:
 def pack(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
     """Pieces of all documents (``doc_id``, ``text``) with their place in a
     sequence; see ``token_pieces`` and ``assign_sequences``.  Other columns of
-    ``docs`` are ignored and repeated rows are packed as often as they come."""
-    pieces = stage(token_pieces(docs, tokenizer_file, max_tokens=max_tokens, end_id=end_id, keep_ids=keep_ids), "packing-pieces")
-    return assign_sequences(pieces, max_tokens)
+    ``docs`` are ignored and repeated rows are packed as often as they come.
+
+    Token ids are neither sorted nor sent through Python again: the places are
+    found without them and joined to the stored pieces by row number.
+    """
+    pieces = token_pieces(docs, tokenizer_file, max_tokens=max_tokens, end_id=end_id, keep_ids=keep_ids)
+    if not keep_ids:
+        return assign_sequences(stage(pieces, "packing-pieces"), max_tokens)
+    pieces = stage(pieces.withColumn("_row", F.monotonically_increasing_id()), "packing-pieces")
+    places = assign_sequences(pieces.drop("ids"), max_tokens).select("_row", "sequence_id", "offset")
+    return pieces.join(places.hint("shuffle_hash"), "_row").drop("_row")
 
 
 def word_tokenizer_file() -> str:

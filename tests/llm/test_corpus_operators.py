@@ -115,6 +115,15 @@ def test_pieces_equal_whole_encoding_and_sequences_have_no_gaps(spark):
     assert len(by_sequence) <= 1.05 * sum(r["length"] for r in rows) / 64 + 1
 
 
+def test_token_ids_are_not_sorted_or_sent_through_python_again(spark):
+    # Made-up documents, one of them twice.
+    docs = documents(spark, ["a short text", "another text, a little longer"])
+    packed = packing.pack(docs.union(docs.limit(1)), packing.word_tokenizer_file(), keep_ids=True)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and not [line for line in plan.splitlines() if "ids#" in line and ("Window" in line or "MapInArrow" in line)]
+    assert packed.count() == 3 and {len(r["ids"]) == r["length"] for r in packed.collect()} == {True}
+
+
 def test_best_two_fit_replaces_the_smallest():
     counts = np.zeros(11, dtype=int)
     counts[[6, 3, 2]] = 1, 1, 2  # greedy 6 + 3 leaves a gap of 1; 6 + 2 + 2 leaves none
