@@ -9,7 +9,8 @@ silently misaligned.
 Text round-trips exactly: NULL is an unquoted empty field, an empty string
 a quoted one, and edge spaces, quotes and delimiters inside values survive.
 Line breaks inside values survive too where a reader is told ``multiline``;
-such files are not split, so each is read by one task.
+such files are not split, so each is read by one task (``records`` reads large
+ones by many).
 """
 
 from __future__ import annotations

@@ -147,3 +147,39 @@ def test_line_breaks_survive_yearly_text_and_numbered_extracts(spark, sf_tiny, t
     back = files.sink_csv_indexed(spark, str(tmp_path / "data")).collect()
     assert sorted(r.row_index for r in back) == list(range(named.count()))
     assert all(r.NO_ENTIDADE == f"Escola\n{r.CO_ENTIDADE}" for r in back)
+
+
+@pytest.mark.parametrize("encoding, end, sep", [("ISO-8859-1", "\n", ";"), ("UTF-8", "\r\n", "|")])
+def test_file_with_line_breaks_in_values_is_read_in_blocks(spark, tmp_path, encoding, end, sep):
+    """Blocks that begin anywhere, also inside a value, give the rows of one whole read."""
+    from edupanel.sources.records import read_split_records
+
+    # Made-up values: line breaks, delimiters and quotes, also stray ones.
+    values = ["São", "", '""', f'"a{sep}\nb"', '"x\r\n""y""\n\n"', '5" tubo', '"\n"', 'a"b"c', ' "p', '"' + "long\n" * 300 + '"']
+    rows = [sep.join([str(i), values[i % 10], values[i * 7 // 10 % 10]]) for i in range(600)]
+    path, lines = tmp_path / "rows.csv", str(tmp_path / "lines")
+    path.write_bytes((end.join([sep.join(["id", "a", "b"]), *rows]) + end).encode(encoding))
+    whole = D.read_text_fields(spark, str(path), sep, encoding, multiline=True).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        split = read_split_records(spark, [str(path)], ["id", "a", "b"], sep, encoding, D.READ_OPTIONS, lines)
+        got = [tuple(r.fields) for r in split.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert spark.read.parquet(lines).select("block").distinct().count() > 10
+    assert len(got) == 600 and sorted(got, key=str) == sorted(map(tuple, whole), key=str)
+
+
+def test_large_yearly_files_give_the_rows_of_small_ones(spark, tmp_path):
+    from edupanel.plans.files import combine_years
+
+    for year in (2015, 2016):
+        (tmp_path / f"ds{year}").mkdir()
+        (tmp_path / f"ds{year}" / "ROWS.CSV").write_bytes('id;name\n1.0;"São\nJoão"\nx;São\n\n3;\n'.encode("latin-1"))
+    args = (spark, str(tmp_path), "ds", "ROWS", ";", "id long, name string", [2015, 2016])
+    small, large = [
+        sorted(map(tuple, combine_years(*args, encoding="ISO-8859-1", multiline=True, whole_file_bytes=size).collect()), key=str)
+        for size in (1 << 20, 0)
+    ]
+    assert large == small and len(large) == 6
